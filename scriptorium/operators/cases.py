@@ -148,9 +148,10 @@ def case_sentences(winners: DataFrame) -> DataFrame:
     )
 
 
-def case_texts(winners: DataFrame) -> DataFrame:
+def case_texts(winners: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``id, name, url, catchphrase, sentence`` with control characters deleted."""
     return winners.select(
+        *keep,
         "id",
         "name",
         "url",
@@ -159,14 +160,20 @@ def case_texts(winners: DataFrame) -> DataFrame:
     )
 
 
-def case_records(winners: DataFrame, entities: DataFrame | None) -> DataFrame:
-    """The eight-field case record; cases without entities get empty arrays."""
-    texts = case_texts(winners)
+def case_records(
+    winners: DataFrame, entities: DataFrame | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The eight-field case record; cases without entities get empty arrays.
+
+    Columns named in ``keep`` are carried from ``winners`` ahead of the record.
+    """
+    texts = case_texts(winners, keep)
     empty = F.array().cast("array<string>")
     if entities is None:
         return texts.select(*texts.columns, *[empty.alias(c) for c in ENTITY_FIELDS])
     joined = texts.join(entities, "id", "left")
     return joined.select(
+        *keep,
         "id",
         "name",
         "url",
