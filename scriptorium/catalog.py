@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.operators import cases, entities, logs, ngrams, search
+from scriptorium.operators import cases, entities, logs, ngrams, search, tagger
 from scriptorium.plans import case_job, ngram_job
 from scriptorium.session import fresh_work_dir, read_table
 
@@ -315,3 +315,40 @@ def case_sentence_ngrams(spark: SparkSession, tables: str) -> DataFrame:
 
 def catchphrase_frequency(spark: SparkSession, tables: str) -> DataFrame:
     return cases.catchphrase_frequency(_winners(spark, tables))
+
+
+# ---------------------------------------------------------------- learned tagger
+
+
+def _held_out(file_id):
+    """Replies of files whose id ends in 0 are kept out of training to measure the tagger."""
+    return file_id % 10 == 0
+
+
+def _trained_tagger(spark: SparkSession, tables: str):
+    tokens = annotation_tokens(spark, tables)
+    return tagger.train(tokens.where(~_held_out(F.col("file_id"))))
+
+
+def learned_entity_tagger(spark: SparkSession, tables: str) -> DataFrame:
+    """Every token of every winning case sentence, labelled by a tagger learned from replies."""
+    model = _trained_tagger(spark, tables)
+    return tagger.tag(model, cases.case_sentences(_winners(spark, tables)))
+
+
+def learned_tagger_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out precision, recall and F1 per entity label of the learned tagger."""
+    winners = _winners(spark, tables)
+    sentences = cases.case_sentences(winners)
+    model = _trained_tagger(spark, tables)
+    held = winners.where(_held_out(F.col("file_id")))
+    predicted = tagger.tag(model, sentences).join(held.select("id"), "id", "left_semi")
+    gold = tagger.gold_tokens(
+        _annotations_tokens_with_time(spark, tables).where(_held_out(F.col("file_id"))), sentences, held
+    )
+    return tagger.label_scores(predicted, gold)
+
+
+def _annotations_tokens_with_time(spark: SparkSession, tables: str) -> DataFrame:
+    times = _annotations(spark, tables).select("annotation_id", "annotated_at")
+    return annotation_tokens(spark, tables).join(times, "annotation_id")
