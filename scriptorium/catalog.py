@@ -352,3 +352,17 @@ def learned_tagger_scores(spark: SparkSession, tables: str) -> DataFrame:
 def _annotations_tokens_with_time(spark: SparkSession, tables: str) -> DataFrame:
     times = _annotations(spark, tables).select("annotation_id", "annotated_at")
     return annotation_tokens(spark, tables).join(times, "annotation_id")
+
+
+def model_entity_tags(spark: SparkSession, tables: str) -> DataFrame:
+    """Entity sets per case from a statistical model run inside the tasks.
+
+    The model here is the learned tagger, saved to the work folder and loaded
+    once per task from there, as a caller's own model would be.
+    """
+    path = f"{fresh_work_dir(spark, 'entity-model')}/model"
+    tagger.save(_trained_tagger(spark, tables), path)
+    tags = entities.tag_with_model(
+        cases.case_sentences(_winners(spark, tables)), lambda: tagger.SentencePredictor(path)
+    )
+    return entities.entity_sets_by(tags, "id")

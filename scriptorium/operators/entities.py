@@ -249,3 +249,44 @@ def entity_cooccurrence(records: DataFrame, min_cases: int = 2) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("cases"))
         .where(F.col("cases") >= min_cases)
     )
+
+
+# A caller's model: built once per task by a zero-argument factory, then asked
+# for one label per token of each sentence.
+MODEL_OUTPUT_SCHEMA = "id string, pos int, token_pos int, word string, ner string"
+
+
+def tag_with_model(sentences: DataFrame, load_model, *, text_col: str = "raw") -> DataFrame:
+    """``id, pos, token_pos, word, ner`` from a caller-supplied statistical model.
+
+    Sentences are cut into letter-digit tokens by Spark; ``load_model()`` is
+    called once per task and must return an object whose ``predict(tokens)``
+    takes one sentence's tokens and returns one label per token. Batches move
+    between the JVM and Python as Arrow record batches.
+    """
+    tokens = sentences.select(
+        "id", F.col("pos").cast("int").alias("pos"), letter_digit_tokens(F.col(text_col)).alias("tokens")
+    )
+
+    def run(batches):
+        import pandas as pd
+
+        model = load_model()
+        for batch in batches:
+            ids, poss, idx, words, labels = [], [], [], [], []
+            for case_id, pos, toks in zip(batch["id"], batch["pos"], batch["tokens"]):
+                toks = list(toks)
+                predicted = model.predict(toks)
+                if len(predicted) != len(toks):
+                    raise ValueError("the model must return one label per token")
+                for i, (word, label) in enumerate(zip(toks, predicted)):
+                    ids.append(case_id)
+                    poss.append(pos)
+                    idx.append(i)
+                    words.append(word)
+                    labels.append(label)
+            yield pd.DataFrame(
+                {"id": ids, "pos": poss, "token_pos": idx, "word": words, "ner": labels}
+            ).astype({"pos": "int32", "token_pos": "int32"})
+
+    return tokens.mapInPandas(run, MODEL_OUTPUT_SCHEMA)

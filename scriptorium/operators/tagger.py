@@ -287,3 +287,78 @@ def label_scores(predicted: DataFrame, gold: DataFrame) -> DataFrame:
             F.col("tp") > 0, 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))
         ).otherwise(F.when((F.col("fp") == 0) & (F.col("fn") == 0), F.lit(1.0)).otherwise(F.lit(0.0))),
     )
+
+
+def save(model: TaggerModel, path: str) -> None:
+    """Write the model tables under ``path`` (lexicon, features, priors)."""
+    spark = model.lexicon.sparkSession
+    model.lexicon.write.mode("errorifexists").parquet(f"{path}/lexicon")
+    model.features.write.mode("errorifexists").parquet(f"{path}/features")
+    spark.createDataFrame(list(model.priors.items()), "ner string, prior double").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{path}/priors")
+
+
+class SentencePredictor:
+    """The saved model applied to one sentence at a time, for use inside a task.
+
+    Known words take their lexicon label; an unseen word is scored from its
+    own context only (no pooling across the case).
+    """
+
+    def __init__(self, path: str):
+        import pyarrow.dataset as ds
+
+        def table(name):
+            return ds.dataset(f"{path}/{name}", format="parquet").to_table()
+
+        lex = table("lexicon").to_pydict()
+        self.lexicon = dict(zip(lex["word"], lex["lex_ner"]))
+        feats = table("features").to_pydict()
+        self.features = {
+            f: [feats[f"lp_{label}"][i] for label in LABELS] for i, f in enumerate(feats["feat"])
+        }
+        pri = table("priors").to_pydict()
+        priors = dict(zip(pri["ner"], pri["prior"]))
+        self.priors = [priors[label] for label in LABELS]
+
+    @staticmethod
+    def _shape(word: str) -> str:
+        import re
+
+        out = re.sub("[A-Z]", "X", word)
+        out = re.sub("[a-z]+", "x", out)
+        return re.sub("[0-9]+", "d", out)
+
+    def predict(self, tokens: list[str]) -> list[str]:
+        labels = []
+        for i, word in enumerate(tokens):
+            known = self.lexicon.get(word)
+            if known is not None:
+                labels.append(known)
+                continue
+
+            def near(j):
+                return tokens[j] if 0 <= j < len(tokens) else None
+
+            p, pp, n, nn = near(i - 1), near(i - 2), near(i + 1), near(i + 2)
+            pl = "^" if p is None else self.lexicon.get(p, "?")
+            nl = "$" if n is None else self.lexicon.get(n, "?")
+            feats = [
+                "p:" + (p.lower() if p is not None else "^"),
+                "pp:" + (pp.lower() if pp is not None else "^"),
+                "n:" + (n.lower() if n is not None else "$"),
+                "nn:" + (nn.lower() if nn is not None else "$"),
+                "pl:" + pl,
+                "nl:" + nl,
+                "shape:" + self._shape(word),
+                "suf:" + word[-3:].lower(),
+            ]
+            scores = list(self.priors)
+            for f in feats:
+                weights = self.features.get(f)
+                if weights is not None:
+                    scores = [s + w for s, w in zip(scores, weights)]
+            best = max(range(len(LABELS)), key=lambda k: (scores[k], LABELS[k]))
+            labels.append(LABELS[best])
+        return labels
