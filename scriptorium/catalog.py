@@ -26,7 +26,7 @@ UPDATE_SPLIT = dt.datetime(2026, 3, 1)
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return ngrams.corpus_lines(read_table(spark, tables, "corpus_files"))
+    return ngrams.corpus_lines(read_table(spark, tables, "corpus_files", "file_id"))
 
 
 def corpus_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,14 +80,14 @@ def approx_top_ngrams(spark: SparkSession, tables: str) -> DataFrame:
 def ngram_index(spark: SparkSession, tables: str) -> DataFrame:
     """Bigrams occurring at least three times, with their sorted documents."""
     return ngram_job.run_ngram_index(
-        spark, read_table(spark, tables, "corpus_files"), None, n=2, min_count=3
+        spark, read_table(spark, tables, "corpus_files", "file_id"), None, n=2, min_count=3
     )
 
 
 def unigram_index(spark: SparkSession, tables: str) -> DataFrame:
     """Single tokens occurring at least four times, with their sorted documents."""
     return ngram_job.run_ngram_index(
-        spark, read_table(spark, tables, "corpus_files"), None, n=1, min_count=4
+        spark, read_table(spark, tables, "corpus_files", "file_id"), None, n=1, min_count=4
     )
 
 
@@ -97,7 +97,7 @@ def ngram_index_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def ngram_index_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Build the bigram state from files added before the split, then merge the rest in."""
-    files = read_table(spark, tables, "corpus_files")
+    files = read_table(spark, tables, "corpus_files", "file_id")
     work = fresh_work_dir(spark, "ngram-index")
     first = files.where(F.col("added_at") < F.lit(UPDATE_SPLIT))
     later = files.where(F.col("added_at") >= F.lit(UPDATE_SPLIT))
@@ -112,7 +112,7 @@ def ngram_index_merge(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "request_log")
+    return read_table(spark, tables, "request_log", "log_id")
 
 
 def payload_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,7 +166,7 @@ def dedup_request_log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _case_files(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "case_files")
+    return read_table(spark, tables, "case_files", "file_id")
 
 
 def _winners(spark: SparkSession, tables: str) -> DataFrame:
@@ -174,7 +174,7 @@ def _winners(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _annotations(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "ner_annotations")
+    return read_table(spark, tables, "ner_annotations", "file_id")
 
 
 def read_cases(spark: SparkSession, tables: str) -> DataFrame:
@@ -289,7 +289,7 @@ def term_document_frequency(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "search_requests")
+    return read_table(spark, tables, "search_requests", "request_id")
 
 
 def case_search(spark: SparkSession, tables: str) -> DataFrame:

@@ -100,15 +100,17 @@ def winning_cases(parsed: DataFrame) -> DataFrame:
     """The winning well-formed version of every case, with ``versions``.
 
     One shuffle by case id; a case has a handful of versions, so no window
-    partition grows with the data.
+    partition grows with the data. Well-formed files rank first inside the
+    window instead of being filtered out before it, so the filter cannot be
+    pushed below the window and parse the XML a second time.
     """
     by_id = Window.partitionBy("id")
-    ranked = parsed.where(F.col("well_formed")).select(
+    ranked = parsed.select(
         "*",
-        F.row_number().over(by_id.orderBy(*_winner_order())).alias("_rank"),
-        F.count(F.lit(1)).over(by_id).cast("int").alias("versions"),
+        F.row_number().over(by_id.orderBy(F.col("well_formed").desc(), *_winner_order())).alias("_rank"),
+        F.count_if(F.col("well_formed")).over(by_id).cast("int").alias("versions"),
     )
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    return ranked.where((F.col("_rank") == 1) & F.col("well_formed")).drop("_rank")
 
 
 def latest_case_files(files: DataFrame) -> DataFrame:

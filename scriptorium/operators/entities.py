@@ -49,13 +49,17 @@ def invalid_replies(annotations: DataFrame) -> DataFrame:
 
 
 def annotation_tokens(annotations: DataFrame) -> DataFrame:
-    """One row per reply token: ``annotation_id, file_id, sentence_id, sent_pos, token_pos, word, ner``."""
-    valid = parse_replies(annotations).where(F.col("valid_reply"))
-    sentences = valid.select(
+    """One row per reply token: ``annotation_id, file_id, sentence_id, sent_pos, token_pos, word, ner``.
+
+    Invalid replies explode to no rows; they are not filtered first, since a
+    filter would be pushed to the scan and parse every reply twice.
+    """
+    parsed = parse_replies(annotations)
+    sentences = parsed.select(
         "annotation_id",
         "file_id",
         "sentence_id",
-        F.posexplode("parsed.sentences").alias("sent_pos", "s"),
+        F.posexplode(F.when(F.col("valid_reply"), F.col("parsed.sentences"))).alias("sent_pos", "s"),
     )
     tokens = sentences.select(
         "annotation_id",

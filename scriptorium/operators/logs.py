@@ -61,8 +61,14 @@ def valid_sizes(log: DataFrame, *keep: str) -> DataFrame:
 
 
 def size_stats(sizes: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact ``n, min, max, mean, variance`` of ``bytes`` per ``keys``."""
-    merged = sizes.groupBy(*keys).agg(*partial_stat_aggs(F.col("bytes")))
+    """Exact ``n, min, max, mean, variance`` of ``bytes`` per ``keys``.
+
+    Rows whose ``bytes`` is NULL are ignored by every aggregate, and keys left
+    with no valid row are dropped after the aggregation, so the size parsing
+    runs once, after any repartitioning of the raw lines, instead of also in
+    a filter pushed down to the scan.
+    """
+    merged = sizes.groupBy(*keys).agg(*partial_stat_aggs(F.col("bytes"))).where(F.col("n") > 0)
     return merged.select(
         *keys,
         F.col("n").alias("requests"),
@@ -72,12 +78,17 @@ def size_stats(sizes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def parsed_sizes(log: DataFrame, *keep: str) -> DataFrame:
+    """``base_url, bytes`` (plus ``keep``) for every line; ``bytes`` is NULL when invalid."""
+    return parse_log(log).select("base_url", "bytes", *keep)
+
+
 def payload_stats(log: DataFrame) -> DataFrame:
     """``base_url, min_bytes, max_bytes, mean_bytes, variance`` per base URL.
 
     Mean is floor(S/n) and variance floor((n*Q - S*S)/(n*n)), both exact.
     """
-    return size_stats(valid_sizes(log), ["base_url"]).select("base_url", *STATS_COLUMNS)
+    return size_stats(parsed_sizes(log), ["base_url"]).select("base_url", *STATS_COLUMNS)
 
 
 def format_payload_stats(stats: DataFrame) -> DataFrame:
@@ -94,14 +105,15 @@ def format_payload_stats(stats: DataFrame) -> DataFrame:
 def payload_summary(log: DataFrame) -> DataFrame:
     """``base_url, requests, total_bytes, min_bytes, max_bytes`` per base URL."""
     return (
-        valid_sizes(log)
+        parsed_sizes(log)
         .groupBy("base_url")
         .agg(
-            F.count(F.lit(1)).alias("requests"),
+            F.count("bytes").alias("requests"),
             F.sum(F.col("bytes").cast(EXACT)).cast(EXACT).alias("total_bytes"),
             F.min("bytes").alias("min_bytes"),
             F.max("bytes").alias("max_bytes"),
         )
+        .where(F.col("requests") > 0)
     )
 
 
@@ -125,12 +137,13 @@ def endpoint_payload_stats(log: DataFrame) -> DataFrame:
     The method is the second-to-last field and the endpoint everything between
     the base URL and the method, rejoined with commas.
     """
-    parsed = parse_log(log).where(F.col("bytes").isNotNull() & (F.size("fields") >= 4))
+    parsed = parse_log(log)
+    wide = F.size("fields") >= 4
     keyed = parsed.select(
         "base_url",
-        F.array_join(F.slice("fields", 2, F.size("fields") - 3), ",").alias("endpoint"),
-        F.element_at("fields", -2).alias("method"),
-        "bytes",
+        F.when(wide, F.array_join(F.slice("fields", 2, F.size("fields") - 3), ",")).alias("endpoint"),
+        F.when(wide, F.element_at("fields", -2)).alias("method"),
+        F.when(wide, F.col("bytes")).alias("bytes"),
     )
     return size_stats(keyed, ["base_url", "endpoint", "method"])
 
@@ -143,9 +156,10 @@ def payload_quantiles(log: DataFrame, accuracy: int = 1000) -> DataFrame:
     """
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     return (
-        valid_sizes(log)
+        parsed_sizes(log)
         .groupBy("base_url")
         .agg(q.alias("p"))
+        .where(F.col("p").isNotNull())
         .select(
             "base_url",
             F.col("p")[0].alias("p50"),

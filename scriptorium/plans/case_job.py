@@ -3,6 +3,8 @@
 Outputs go to new folders under one output directory and are never written
 over a table that is being read:
 
+- ``parsed/``: every file with its parsed parts, written once so the XML is
+  parsed a single time for all later steps;
 - ``quarantine/``: files that are not well-formed XML (and ``bad_replies/``
   for stored replies that are not valid JSON);
 - ``records/``: one eight-field record per case id;
@@ -92,7 +94,10 @@ def run_case_index(
     ``file_id, path, file_name, modified_at, xml``. Entities come from stored
     tagger replies (``annotations``) or a dictionary (``gazetteer``).
     """
-    parsed = cases.parse_case_files(_case_files(spark, case_files))
+    cases.parse_case_files(_case_files(spark, case_files)).write.mode("errorifexists").parquet(
+        f"{output_dir}/parsed"
+    )
+    parsed = spark.read.parquet(f"{output_dir}/parsed")
     parsed.where(~F.col("well_formed")).select("file_id", "path", "file_name").write.mode(
         "errorifexists"
     ).parquet(f"{output_dir}/quarantine")

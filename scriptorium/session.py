@@ -53,9 +53,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, key: str | None = None) -> DataFrame:
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
+
+    With ``key``, a table that the scan would read in fewer tasks than the
+    cluster has cores is hash-partitioned on that key first (see
+    ``spread_if_narrow``).
+    """
+    table = spark.read.parquet(table_path(tables_dir, name))
+    return table if key is None else spread_if_narrow(table, key)
+
+
+def spread_if_narrow(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan gives fewer tasks than there are cores.
+
+    A Parquet file with one row group is read by one task, which would then do
+    all the per-row work of a job alone. Large tables arrive in many files and
+    row groups and are left as they are, so this never adds a shuffle at
+    scale. Hash partitioning on a key is deterministic, so a lost task
+    recomputes the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
