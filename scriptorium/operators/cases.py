@@ -10,7 +10,7 @@ of different versions never mix.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import strip_control, strip_control_all
@@ -92,25 +92,27 @@ def invalid_case_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order() -> list[Column]:
-    return [F.col("modified_at").desc(), F.col("file_name").desc(), F.col("file_id").desc()]
+def _winner_order_columns() -> list[Column]:
+    """Latest ``modified_at``, then greatest ``file_name``, then greatest ``file_id``."""
+    return [F.col("modified_at"), F.col("file_name"), F.col("file_id")]
 
 
 def winning_cases(parsed: DataFrame) -> DataFrame:
     """The winning well-formed version of every case, with ``versions``.
 
-    One shuffle by case id; a case has a handful of versions, so no window
-    partition grows with the data. Well-formed files rank first inside the
-    window instead of being filtered out before it, so the filter cannot be
-    pushed below the window and parse the XML a second time.
+    A grouped ``max_by`` over the winner key, which Spark aggregates partially
+    on the map side: a case id holding a large share of all files still sends
+    one candidate per task through the shuffle. Well-formed files sort first
+    in the key instead of being filtered out before the aggregation, so no
+    filter is pushed down to parse the XML a second time.
     """
-    by_id = Window.partitionBy("id")
-    ranked = parsed.select(
-        "*",
-        F.row_number().over(by_id.orderBy(F.col("well_formed").desc(), *_winner_order())).alias("_rank"),
-        F.count_if(F.col("well_formed")).over(by_id).cast("int").alias("versions"),
+    columns = [c for c in parsed.columns if c != "id"]
+    key = F.struct(F.col("well_formed"), *_winner_order_columns())
+    best = parsed.groupBy("id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), key).alias("w"),
+        F.count_if(F.col("well_formed")).cast("int").alias("versions"),
     )
-    return ranked.where((F.col("_rank") == 1) & F.col("well_formed")).drop("_rank")
+    return best.where(F.col("w.well_formed")).select("id", "w.*", "versions")
 
 
 def latest_case_files(files: DataFrame) -> DataFrame:

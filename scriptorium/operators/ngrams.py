@@ -118,15 +118,17 @@ def ngram_doc_frequency(lines: DataFrame, n: int = 2) -> DataFrame:
 def ngram_index(lines: DataFrame, n: int = 2, min_count: int = 1) -> DataFrame:
     """``ngram, count, docs`` for every n-gram occurring at least ``min_count`` times.
 
-    Occurrences are first counted per (document, n-gram), which collapses
-    repeats before the second aggregation builds the sorted document list.
-    The threshold applies to total occurrences and is inclusive.
+    One aggregation with one shuffle: the count and the distinct document set
+    are both built partially on the map side, so repeats of an n-gram within
+    a task collapse before the exchange. The threshold applies to total
+    occurrences and is inclusive, so it is applied after the final merge.
     """
     _check_n(n)
-    return keep_frequent(
-        merge_doc_counts(doc_ngram_counts(lines, n)),
-        min_count,
+    index = _grams(lines, n, "doc").groupBy("ngram").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.array_sort(F.collect_set("doc")).alias("docs"),
     )
+    return keep_frequent(index, min_count)
 
 
 def merge_doc_counts(doc_counts: DataFrame) -> DataFrame:

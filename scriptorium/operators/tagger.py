@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.text import LETTER_DIGIT_RUN, letter_digit_tokens
 from scriptorium.operators.entities import FINE_LOCATION_LABELS
-from scriptorium.session import broadcast_if_small
+from scriptorium.session import broadcast_if_small, cut_lineage
 
 LABELS = ["PERSON", "LOCATION", "ORGANIZATION", "O"]
 ENTITY_CLASSES = ["PERSON", "LOCATION", "ORGANIZATION"]
@@ -165,7 +165,7 @@ def train(reply_tokens: DataFrame, alpha: float = 0.1) -> TaggerModel:
             for label in LABELS
         ],
     )
-    return TaggerModel(lexicon=lexicon, features=features, priors=priors)
+    return TaggerModel(lexicon=cut_lineage(lexicon), features=cut_lineage(features), priors=priors)
 
 
 def sentence_tokens(sentences: DataFrame, text_col: str = "raw") -> DataFrame:
