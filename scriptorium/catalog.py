@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.operators import cases, entities, logs, ngrams, search, tagger
-from scriptorium.plans import case_job, ngram_job
+from scriptorium.plans import case_job, log_job, ngram_job
 from scriptorium.session import fresh_work_dir, read_table
 
 # The split date of the incremental jobs: files before it form the first run.
@@ -77,22 +77,33 @@ def approx_top_ngrams(spark: SparkSession, tables: str) -> DataFrame:
     return ngrams.approx_top_ngrams(_lines(spark, tables), 2, 100)
 
 
-def ngram_index(spark: SparkSession, tables: str) -> DataFrame:
-    """Bigrams occurring at least three times, with their sorted documents."""
-    return ngram_job.run_ngram_index(
-        spark, read_table(spark, tables, "corpus_files", "file_id"), None, n=2, min_count=3
+def _run_index(spark: SparkSession, tables: str, n: int, min_count: int, label: str) -> tuple[DataFrame, str]:
+    work = fresh_work_dir(spark, label)
+    index = ngram_job.run_ngram_index(
+        spark,
+        read_table(spark, tables, "corpus_files", "file_id"),
+        f"{work}/text",
+        n=n,
+        min_count=min_count,
+        table_path=f"{work}/table",
     )
+    return index, f"{work}/text"
+
+
+def ngram_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Bigrams occurring at least three times, with their sorted documents; writes the text index."""
+    return _run_index(spark, tables, 2, 3, "ngram-index")[0]
 
 
 def unigram_index(spark: SparkSession, tables: str) -> DataFrame:
-    """Single tokens occurring at least four times, with their sorted documents."""
-    return ngram_job.run_ngram_index(
-        spark, read_table(spark, tables, "corpus_files", "file_id"), None, n=1, min_count=4
-    )
+    """Single tokens occurring at least four times, with their sorted documents; writes the text index."""
+    return _run_index(spark, tables, 1, 4, "unigram-index")[0]
 
 
 def ngram_index_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return ngrams.format_ngram_index(ngram_index(spark, tables)).select("line")
+    """The lines of the written bigram text index, read back."""
+    text = _run_index(spark, tables, 2, 3, "ngram-index-lines")[1]
+    return spark.read.text(text).select(F.col("value").alias("line"))
 
 
 def ngram_index_merge(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,12 +126,27 @@ def _log(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "request_log", "log_id")
 
 
+def _run_stats(spark: SparkSession, tables: str, label: str) -> tuple[DataFrame, str]:
+    work = fresh_work_dir(spark, label)
+    stats = log_job.run_payload_stats(
+        spark,
+        _log(spark, tables),
+        f"{work}/text",
+        quarantine_path=f"{work}/quarantine",
+        table_path=f"{work}/table",
+    )
+    return stats, f"{work}/text"
+
+
 def payload_stats(spark: SparkSession, tables: str) -> DataFrame:
-    return logs.payload_stats(_log(spark, tables))
+    """The log job: quarantines bad lines, writes the statistics as a table and one text file."""
+    return _run_stats(spark, tables, "payload-stats")[0]
 
 
 def payload_stats_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return logs.format_payload_stats(payload_stats(spark, tables))
+    """The lines of the written statistics text file, read back."""
+    text = _run_stats(spark, tables, "payload-stats-lines")[1]
+    return spark.read.text(text).select(F.col("value").alias("line"))
 
 
 def log_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -206,23 +232,31 @@ def gazetteer_tags(spark: SparkSession, tables: str) -> DataFrame:
     return entities.tag_with_gazetteer(sentences, read_table(spark, tables, "gazetteer"))
 
 
-def annotation_tokens(spark: SparkSession, tables: str) -> DataFrame:
+def _reply_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return entities.annotation_tokens(_annotations(spark, tables))
 
 
+def annotation_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Reply tokens; null or unparsable replies are written to a quarantine table first."""
+    annotations = _annotations(spark, tables)
+    quarantine = f"{fresh_work_dir(spark, 'bad-replies')}/bad_replies"
+    entities.invalid_replies(annotations).write.parquet(quarantine)
+    return entities.annotation_tokens(annotations)
+
+
 def annotation_label_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return entities.annotation_label_counts(annotation_tokens(spark, tables))
+    return entities.annotation_label_counts(_reply_tokens(spark, tables))
 
 
 def entity_sets(spark: SparkSession, tables: str) -> DataFrame:
     return entities.entity_sets_from_annotations(
-        _winners(spark, tables), annotation_tokens(spark, tables)
+        _winners(spark, tables), _reply_tokens(spark, tables)
     )
 
 
 def entity_sets_label_map(spark: SparkSession, tables: str) -> DataFrame:
     return entities.entity_sets_from_annotations(
-        _winners(spark, tables), annotation_tokens(spark, tables), entities.location_label_map()
+        _winners(spark, tables), _reply_tokens(spark, tables), entities.location_label_map()
     )
 
 
@@ -231,8 +265,19 @@ def _annotated_records(spark: SparkSession, tables: str) -> DataFrame:
     return case_job.build_case_records(parsed, annotations=_annotations(spark, tables))
 
 
+def _annotated_index(spark: SparkSession, tables: str) -> case_job.CaseIndexOutput:
+    return case_job.run_case_index(
+        spark,
+        _case_files(spark, tables),
+        fresh_work_dir(spark, "case-index"),
+        annotations=_annotations(spark, tables),
+    )
+
+
 def case_json(spark: SparkSession, tables: str) -> DataFrame:
-    return cases.case_json(_annotated_records(spark, tables))
+    """The JSON documents the case job writes, one per case, read back with their ids."""
+    docs = _annotated_index(spark, tables).json
+    return docs.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("json"))
 
 
 def entity_frequency(spark: SparkSession, tables: str) -> DataFrame:
@@ -245,13 +290,7 @@ def entity_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
 
 def case_index_from_annotations(spark: SparkSession, tables: str) -> DataFrame:
     """The whole job with stored replies; writes records, JSON and postings."""
-    out = case_job.run_case_index(
-        spark,
-        _case_files(spark, tables),
-        fresh_work_dir(spark, "case-index"),
-        annotations=_annotations(spark, tables),
-    )
-    return out.records
+    return _annotated_index(spark, tables).records
 
 
 def case_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -281,7 +320,8 @@ def case_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def case_postings(spark: SparkSession, tables: str) -> DataFrame:
-    return search.build_postings(_annotated_records(spark, tables))
+    """Postings the case job builds from the record snapshot it has just written."""
+    return _annotated_index(spark, tables).postings
 
 
 def term_document_frequency(spark: SparkSession, tables: str) -> DataFrame:
@@ -293,7 +333,11 @@ def _requests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def case_search(spark: SparkSession, tables: str) -> DataFrame:
-    return search.search_cases(_requests(spark, tables), case_postings(spark, tables))
+    """Hits of every request; requests with an unknown field or no terms are listed in a table."""
+    requests = _requests(spark, tables)
+    rejected = f"{fresh_work_dir(spark, 'rejected-requests')}/rejected"
+    search.invalid_requests(requests).write.parquet(rejected)
+    return search.search_cases(requests, case_postings(spark, tables))
 
 
 def search_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -326,7 +370,7 @@ def _held_out(file_id):
 
 
 def _trained_tagger(spark: SparkSession, tables: str):
-    tokens = annotation_tokens(spark, tables)
+    tokens = _reply_tokens(spark, tables)
     return tagger.train(tokens.where(~_held_out(F.col("file_id"))))
 
 
@@ -351,7 +395,7 @@ def learned_tagger_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def _annotations_tokens_with_time(spark: SparkSession, tables: str) -> DataFrame:
     times = _annotations(spark, tables).select("annotation_id", "annotated_at")
-    return annotation_tokens(spark, tables).join(times, "annotation_id")
+    return _reply_tokens(spark, tables).join(times, "annotation_id")
 
 
 def model_entity_tags(spark: SparkSession, tables: str) -> DataFrame:

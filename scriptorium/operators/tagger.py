@@ -134,15 +134,17 @@ def train(reply_tokens: DataFrame, alpha: float = 0.1) -> TaggerModel:
     training carry no evidence and are skipped when tagging.
     """
     feats, lexicon = training_tokens(reply_tokens)
+    feats = cut_lineage(feats)
+    lexicon = cut_lineage(lexicon)
     exploded = feats.select("ner", F.explode("feats").alias("feat"))
     counts = exploded.groupBy("feat").agg(
         *[F.count_if(F.col("ner") == label).alias(f"c_{label}") for label in LABELS]
     )
-    label_rows = {r["ner"]: r["n"] for r in feats.groupBy("ner").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rare_rows = {
-        r["ner"]: r["n"]
-        for r in feats.where(F.col("rare")).groupBy("ner").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    per_label = feats.groupBy("ner").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("rare")).alias("rare")
+    ).collect()
+    label_rows = {r["ner"]: r["n"] for r in per_label}
+    rare_rows = {r["ner"]: r["rare"] for r in per_label}
     type_rows = {
         r["t"]: r["v"]
         for r in counts.groupBy(F.substring_index("feat", ":", 1).alias("t"))
@@ -165,7 +167,7 @@ def train(reply_tokens: DataFrame, alpha: float = 0.1) -> TaggerModel:
             for label in LABELS
         ],
     )
-    return TaggerModel(lexicon=cut_lineage(lexicon), features=cut_lineage(features), priors=priors)
+    return TaggerModel(lexicon=lexicon, features=cut_lineage(features), priors=priors)
 
 
 def sentence_tokens(sentences: DataFrame, text_col: str = "raw") -> DataFrame:

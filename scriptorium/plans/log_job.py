@@ -15,6 +15,7 @@ def run_payload_stats(
     *,
     quarantine_path: str | None = None,
     on_error: str = "drop",
+    table_path: str | None = None,
 ) -> DataFrame:
     """Compute payload statistics per base URL and write them as text.
 
@@ -23,7 +24,9 @@ def run_payload_stats(
     with ``on_error='fail'`` any invalid line stops the job instead. The
     statistics go to one text file of ``<url>,<min>B,<max>B,<mean>B,<variance>B``
     lines in no set order. The aggregation keeps its parallelism: only the
-    small result is gathered into one partition for writing.
+    small result is gathered into one partition for writing. With
+    ``table_path`` the statistics are also kept there as a Parquet table,
+    from which the text is written and which is returned.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
@@ -37,6 +40,9 @@ def run_payload_stats(
     if quarantine_path is not None:
         logs.invalid_log_lines(frame).write.mode("errorifexists").parquet(quarantine_path)
     stats = logs.payload_stats(frame)
+    if table_path is not None:
+        stats.write.mode("errorifexists").parquet(table_path)
+        stats = spark.read.parquet(table_path)
     if output_path is not None:
         logs.format_payload_stats(stats).repartition(1).write.mode("errorifexists").text(output_path)
     return stats

@@ -1,8 +1,9 @@
-"""Physical plans: shuffles stay few and no default path runs Python on executors."""
+"""Physical plans: shuffles stay few, scans are pruned, and no default path runs Python."""
 
 from __future__ import annotations
 
-from scriptorium import catalog
+from scriptorium.operators import logs, ngrams
+from scriptorium.session import read_table
 from tests.conftest import tables_root
 
 
@@ -10,20 +11,27 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_payload_stats_shuffles_once_after_the_scan(spark):
-    folder = str(tables_root() / "sf0.1")
-    plan = plan_text(catalog.payload_stats(spark, folder))
-    assert plan.count("Exchange hashpartitioning(base_url") == 1
-    assert "Python" not in plan and "ArrowEval" not in plan
+def log_table(spark):
+    return read_table(spark, str(tables_root() / "sf0.1"), "request_log")
+
+
+def corpus(spark):
+    return ngrams.corpus_lines(read_table(spark, str(tables_root() / "sf0.1"), "corpus_files"))
 
 
-def test_ngram_index_has_no_python_stage(spark):
-    folder = str(tables_root() / "sf0.1")
-    plan = plan_text(catalog.ngram_index(spark, folder))
+def test_payload_stats_shuffles_once(spark):
+    plan = plan_text(logs.payload_stats(log_table(spark)))
+    assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark):
-    folder = str(tables_root() / "sf0.1")
-    plan = plan_text(catalog.payload_stats(spark, folder))
+    plan = plan_text(logs.payload_stats(log_table(spark)))
     assert "received_at" not in plan and "logged_at" not in plan
+
+
+def test_ngram_index_shuffles_once_without_python(spark):
+    plan = plan_text(ngrams.ngram_index(corpus(spark), 2, 3))
+    assert plan.count("Exchange") == 1
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "added_at" not in plan
