@@ -261,7 +261,11 @@ def gold_tokens(reply_tokens: DataFrame, sentences: DataFrame, winners: DataFram
 
 
 def label_scores(predicted: DataFrame, gold: DataFrame) -> DataFrame:
-    """``label, tp, fp, fn, precision, recall, f1`` over gold tokens matched in order."""
+    """``label, tp, fp, fn, precision, recall, f1`` over gold tokens matched in order.
+
+    Every entity label gets a row; its scores are NULL when there is nothing
+    to score (no gold and no predicted tokens of that label).
+    """
     order = Window.partitionBy("id", "pos", "word").orderBy("token_pos")
     numbered = predicted.select("id", "pos", "word", "ner", F.row_number().over(order).alias("k"))
     pairs = gold.join(numbered, ["id", "pos", "word", "k"])
@@ -274,7 +278,10 @@ def label_scores(predicted: DataFrame, gold: DataFrame) -> DataFrame:
         )
         for label in ENTITY_CLASSES
     ]
-    stacked = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    zero = pairs.sparkSession.createDataFrame(
+        [(label, 0, 0, 0) for label in ENTITY_CLASSES], "label string, tp int, fp int, fn int"
+    )
+    stacked = rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(zero)
     sums = stacked.groupBy("label").agg(
         F.sum("tp").cast("bigint").alias("tp"),
         F.sum("fp").cast("bigint").alias("fp"),
@@ -287,7 +294,7 @@ def label_scores(predicted: DataFrame, gold: DataFrame) -> DataFrame:
         "f1",
         F.when(
             F.col("tp") > 0, 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))
-        ).otherwise(F.when((F.col("fp") == 0) & (F.col("fn") == 0), F.lit(1.0)).otherwise(F.lit(0.0))),
+        ).when(F.col("fp") + F.col("fn") > 0, F.lit(0.0)),
     )
 
 
