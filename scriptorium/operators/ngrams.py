@@ -207,49 +207,84 @@ def frequent_phrases(lines: DataFrame, min_count: int = 10) -> DataFrame:
     """``ngram, n, count`` for every n-gram of any length occurring ``min_count`` times.
 
     Level-wise (apriori) growth: an (n+1)-gram can only be frequent when both
-    its first and last n tokens are frequent n-grams, so each level keeps only
-    candidates whose prefix and suffix passed the previous level. The pruning
-    is a semi join against the previous level, broadcast when that level is
-    proven small. Each level is materialized in the checkpoint folder, so the
-    loop holds no growing lineage, and the search stops at the first empty
-    level.
+    its first and last n tokens are frequent n-grams. Bigrams come straight
+    from the lines, kept when both words are frequent (a broadcast semi join
+    when the frequent words are proven few). From there on the occurrences of
+    level n+1 are found by joining the frequent occurrences of level n with
+    themselves, one position apart on the same line, never rescanning the
+    corpus. Each level's occurrences are hash-partitioned by line and
+    checkpointed, so the self-join needs no further shuffle, the corpus is
+    read once, and the work of a level shrinks with the number of frequent
+    occurrences left. The search stops at the first level with no frequent
+    n-gram.
     """
-    from scriptorium.session import broadcast_if_small, cut_lineage
+    from scriptorium.session import DEFAULT_BROADCAST_ROWS, cut_lineage
 
-    tokens = lines.select(space_tokens(F.col("line")).alias("tokens"))
-    level = cut_lineage(
-        tokens.select(F.explode("tokens").alias("ngram"))
-        .groupBy("ngram")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .where(F.col("count") >= min_count)
-    )
-    levels = [level.select("ngram", F.lit(1).alias("n"), "count")]
-    n = 1
-    while not level.isEmpty():
-        n += 1
-        previous = broadcast_if_small(level.select("ngram"))
-        grams = tokens.where(F.size("tokens") >= n).select(
-            F.explode(
-                F.transform(
-                    F.sequence(F.lit(1), F.size("tokens") - n + 1),
-                    lambda i: F.struct(
-                        F.array_join(F.slice("tokens", i, n - 1), " ").alias("head"),
-                        F.array_join(F.slice("tokens", i + 1, n - 1), " ").alias("tail"),
-                        F.array_join(F.slice("tokens", i, n), " ").alias("ngram"),
-                    ),
-                )
-            ).alias("g")
-        ).select("g.*")
-        candidates = grams.join(
-            previous.withColumnRenamed("ngram", "head"), "head", "left_semi"
-        ).join(previous.withColumnRenamed("ngram", "tail"), "tail", "left_semi")
-        level = cut_lineage(
-            candidates.groupBy("ngram")
+    if min_count < 1:
+        raise ValueError("min_count must be at least 1")
+    line_key = ["file_id", "line_no"]
+
+    def frequent(occurrences: DataFrame) -> DataFrame:
+        return cut_lineage(
+            occurrences.groupBy("ngram")
             .agg(F.count(F.lit(1)).alias("count"))
             .where(F.col("count") >= min_count)
         )
-        levels.append(level.select("ngram", F.lit(n).alias("n"), "count"))
+
+    def keep(occurrences: DataFrame, grams: DataFrame, rows: int) -> DataFrame:
+        wanted = grams.select("ngram")
+        if rows <= DEFAULT_BROADCAST_ROWS:
+            wanted = F.broadcast(wanted)
+        kept = occurrences.join(wanted, "ngram", "left_semi")
+        return cut_lineage(kept.repartition(*line_key))
+
+    tokens = lines.select(*line_key, space_tokens(F.col("line")).alias("t"))
+    words = frequent(tokens.select(F.explode("t").alias("ngram")))
+    rows = words.count()
+    levels = [words.select("ngram", F.lit(1).alias("n"), "count")]
+    if not rows:
+        return levels[0].select("ngram", F.col("n").cast("int").alias("n"), F.col("count").cast("bigint").alias("count"))
+    # Level 2 straight from the lines: bigrams whose two words are frequent.
+    wanted = words.select("ngram")
+    if rows <= DEFAULT_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    pairs = tokens.select(
+        *line_key,
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(1), F.greatest(F.size("t") - 1, F.lit(1))),
+                lambda i: F.struct(F.element_at("t", i).alias("a"), F.element_at("t", i + 1).alias("b")),
+            )
+        ).alias("start", "p"),
+    ).where(F.size("t") >= 2)
+    occurrences = (
+        pairs.select(*line_key, "start", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+        .join(wanted.withColumnRenamed("ngram", "a"), "a", "left_semi")
+        .join(wanted.withColumnRenamed("ngram", "b"), "b", "left_semi")
+        .select(*line_key, "start", F.concat(F.col("a"), F.lit(" "), F.col("b")).alias("ngram"))
+    )
+    grams = frequent(occurrences)
+    rows = grams.count()
+    if rows:
+        levels.append(grams.select("ngram", F.lit(2).alias("n"), "count"))
+    n = 2
+    while rows:
+        occurrences = keep(occurrences, grams, rows)
+        n += 1
+        following = occurrences.select(
+            *line_key,
+            (F.col("start") - 1).alias("start"),
+            F.substring_index("ngram", " ", -1).alias("last"),
+        )
+        longer = occurrences.join(following, [*line_key, "start"]).select(
+            *line_key, "start", F.concat(F.col("ngram"), F.lit(" "), F.col("last")).alias("ngram")
+        )
+        grams = frequent(longer)
+        rows = grams.count()
+        if rows:
+            levels.append(grams.select("ngram", F.lit(n).alias("n"), "count"))
+        occurrences = longer
     result = levels[0]
     for extra in levels[1:]:
         result = result.unionByName(extra)
-    return result.select("ngram", F.col("n").cast("int").alias("n"), "count")
+    return result.select("ngram", F.col("n").cast("int").alias("n"), F.col("count").cast("bigint").alias("count"))
