@@ -172,3 +172,43 @@ def test_case_sentence_ngrams(spark, scale):
             docs.setdefault(gram, set()).add(cid)
     expected = [(g, c, tuple(sorted(docs[g]))) for g, c in counts.items() if c >= 5]
     assert_same_rows(spark_rows(catalog.case_sentence_ngrams(spark, str(folder))), plain_rows(expected))
+
+
+def test_ranked_search_matches_bm25(spark):
+    import math
+
+    folder = tables_root() / "odd"
+    posts = oracle.postings(oracle.records_from_annotations(folder))
+    scopes: dict = {}
+    for field, term, cid, tf in posts:
+        for scope in (field, None):
+            tfs = scopes.setdefault(scope, {})
+            tfs[(term, cid)] = tfs.get((term, cid), 0) + tf
+    stats = {}
+    for scope, tfs in scopes.items():
+        lengths: Counter = Counter()
+        df: Counter = Counter()
+        for (term, cid), tf in tfs.items():
+            lengths[cid] += tf
+            df[term] += 1
+        stats[scope] = (tfs, lengths, df, len(lengths), sum(lengths.values()) / len(lengths))
+    expected = {}
+    for r in oracle.rows(folder, "search_requests"):
+        wanted = set(oracle.terms(r["query"]))
+        scope = r["field"]
+        if not wanted or (scope is not None and scope not in oracle.FIELDS) or scope not in stats:
+            continue
+        tfs, lengths, df, docs, avg = stats[scope]
+        scores: Counter = Counter()
+        for (term, cid), tf in tfs.items():
+            if term in wanted:
+                idf = math.log(1 + (docs - df[term] + 0.5) / (df[term] + 0.5))
+                scores[cid] += idf * tf * 2.2 / (tf + 1.2 * (1 - 0.75 + 0.75 * lengths[cid] / avg))
+        ordered = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))
+        for rank, (cid, score) in enumerate(ordered, 1):
+            expected[(r["request_id"], cid)] = (round(score, 6), rank)
+    got = {
+        (row["request_id"], row["id"]): (round(row["score"], 6), row["rank"])
+        for row in catalog.case_search_ranked(spark, str(folder)).collect()
+    }
+    assert got == expected
