@@ -18,6 +18,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (running n-gram counts, hourly windows) kept in RocksDB
+    # on local disk with checkpointed changes, so it need not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Largest dictionary or candidate table that is broadcast to every task.
