@@ -374,23 +374,34 @@ def _trained_tagger(spark: SparkSession, tables: str):
     return tagger.train(tokens.where(~_held_out(F.col("file_id"))))
 
 
-def learned_entity_tagger(spark: SparkSession, tables: str) -> DataFrame:
-    """Every token of every winning case sentence, labelled by a tagger learned from replies."""
-    model = _trained_tagger(spark, tables)
-    return tagger.tag(model, cases.case_sentences(_winners(spark, tables)))
-
+def _learned_tagging(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Train on non-held-out replies, tag every winning sentence, score the held-out files.
 
-def learned_tagger_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Held-out precision, recall and F1 per entity label of the learned tagger."""
+    Writes the tags and the per-label scores to a new work folder and returns
+    both as read back.
+    """
     winners = _winners(spark, tables)
     sentences = cases.case_sentences(winners)
     model = _trained_tagger(spark, tables)
+    work = fresh_work_dir(spark, "learned-tagger")
+    tagger.tag(model, sentences).write.parquet(f"{work}/tags")
+    tags = spark.read.parquet(f"{work}/tags")
     held = winners.where(_held_out(F.col("file_id")))
-    predicted = tagger.tag(model, sentences).join(held.select("id"), "id", "left_semi")
     gold = tagger.gold_tokens(
         _annotations_tokens_with_time(spark, tables).where(_held_out(F.col("file_id"))), sentences, held
     )
-    return tagger.label_scores(predicted, gold)
+    tagger.label_scores(tags.join(held.select("id"), "id", "left_semi"), gold).write.parquet(f"{work}/scores")
+    return tags, spark.read.parquet(f"{work}/scores")
+
+
+def learned_entity_tagger(spark: SparkSession, tables: str) -> DataFrame:
+    """Every token of every winning case sentence, labelled by a tagger learned from replies."""
+    return _learned_tagging(spark, tables)[0]
+
+
+def learned_tagger_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out precision, recall and F1 per entity label of the learned tagger."""
+    return _learned_tagging(spark, tables)[1]
 
 
 def _annotations_tokens_with_time(spark: SparkSession, tables: str) -> DataFrame:

@@ -86,24 +86,26 @@ def _with_neighbour_labels(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return tokens.join(before, "p", "left").join(after, "n", "left")
 
 
-def _lexicon(tokens: DataFrame) -> DataFrame:
-    word_labels = tokens.groupBy("word", "ner").agg(F.count(F.lit(1)).alias("c"))
-    return word_labels.groupBy("word").agg(
-        F.max_by("ner", F.struct(F.col("c"), F.col("ner"))).alias("lex_ner")
-    )
-
-
 def training_tokens(reply_tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labelled training tokens with their ``feats``, and the word lexicon.
 
     Only tokens that are one letter-digit run are kept, and context is taken
     among the kept tokens of the same reply sentence.
     """
-    kept = reply_tokens.where(
-        F.col("word").isNotNull() & F.col("word").rlike(rf"\A{LETTER_DIGIT_RUN}\z")
-    ).select("annotation_id", "sent_pos", "token_pos", "word", fold_label(F.col("ner")).alias("ner"))
-    lexicon = _lexicon(kept)
-    rare = kept.groupBy("word").agg((F.count(F.lit(1)) <= RARE_WORD_MAX).alias("rare"))
+    kept = cut_lineage(
+        reply_tokens.where(
+            F.col("word").isNotNull() & F.col("word").rlike(rf"\A{LETTER_DIGIT_RUN}\z")
+        ).select("annotation_id", "sent_pos", "token_pos", "word", fold_label(F.col("ner")).alias("ner"))
+    )
+    word_counts = kept.groupBy("word", "ner").agg(F.count(F.lit(1)).alias("c"))
+    lexicon = cut_lineage(
+        word_counts.groupBy("word").agg(
+            F.max_by("ner", F.struct(F.col("c"), F.col("ner"))).alias("lex_ner"),
+            (F.sum("c") <= RARE_WORD_MAX).alias("rare"),
+        )
+    )
+    rare = lexicon.select("word", "rare")
+    lexicon = lexicon.select("word", "lex_ner")
     sentence = Window.partitionBy("annotation_id", "sent_pos").orderBy("token_pos")
     context = kept.select(
         "word",
@@ -135,7 +137,6 @@ def train(reply_tokens: DataFrame, alpha: float = 0.1) -> TaggerModel:
     """
     feats, lexicon = training_tokens(reply_tokens)
     feats = cut_lineage(feats)
-    lexicon = cut_lineage(lexicon)
     exploded = feats.select("ner", F.explode("feats").alias("feat"))
     counts = exploded.groupBy("feat").agg(
         *[F.count_if(F.col("ner") == label).alias(f"c_{label}") for label in LABELS]
