@@ -192,7 +192,7 @@ def stretches(texts: list[str | None], size: int) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, stretch: int = 24_000_000, max_words: int = 400_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, stretch: int = 4_000_000, max_words: int = 100_000) -> DataFrame:
     """``doc_id, ids`` of every document; ``ids`` are little-endian unsigned 32-bit integers.
 
     Whole texts are encoded; a null or empty text has no ids. Other columns
@@ -221,7 +221,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     encoder = encoded.sparkSession.sparkContext.broadcast(load_encoder(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             ids = batch.column("ids")
             texts = [encoder.value.decode(np.frombuffer(x or b"", "<u4")) for x in ids.to_pylist()]
             yield pa.RecordBatch.from_arrays(
