@@ -115,14 +115,26 @@ def learn_lexicon(
     most uncovered toxic documents is taken first, until the rest cover fewer
     than two. Seeds start the lexicon unless other documents use them as much.
     """
-    begun = [{w[:n] for w in doc for n in range(shortest, min(len(w), longest) + 1)} for doc in words]
-    bad, good = Counter(), Counter()
-    for doc, y in zip(begun, toxic, strict=True):
-        (bad if y else good).update(doc)
     n_bad, n_good = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
-    likely = {s for s, n in bad.items() if n >= 2 and n / n_bad >= 50 * good[s] / n_good}
+    bad_docs = [doc for doc, y in zip(words, toxic, strict=True) if y]
+    good_docs = [doc for doc, y in zip(words, toxic, strict=True) if not y]
+    bad, good, met = Counter(), Counter(), set()
+    # Longer beginnings are counted only where the shorter ones occur twice, which keeps the counts few.
+    for n in range(shortest, longest + 1):
+        in_bad = Counter()
+        for doc in bad_docs:
+            in_bad.update({w[:n] for w in doc if len(w) >= n and (n == shortest or w[: n - 1] in met)})
+        met = {s for s, count in in_bad.items() if count >= 2} | {s[:n] for s in seeds if len(s) >= n}
+        in_good = Counter()
+        for doc in good_docs:
+            in_good.update({w[:n] for w in doc if len(w) >= n} & met)
+        for s in met:
+            if in_bad[s] / n_bad >= 50 * in_good[s] / n_good or s in seeds:
+                bad[s], good[s] = in_bad[s], in_good[s]
+    likely = {s for s, count in bad.items() if count >= 2 and count / n_bad >= 50 * good[s] / n_good}
     chosen = [s for s in seeds if good[s] / n_good <= bad[s] / n_bad / 50]
-    left = [doc & likely for doc, y in zip(begun, toxic, strict=True) if y and doc.isdisjoint(chosen)]
+    told = [{w[:n] for w in doc for n in range(shortest, min(len(w), longest) + 1)} & (likely | set(chosen)) for doc in bad_docs]
+    left = [doc & likely for doc in told if doc.isdisjoint(chosen)]
     while left:
         covers = Counter(s for doc in left for s in doc)
         # Of beginnings that cover as much, the longest says most.
