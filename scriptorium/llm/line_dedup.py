@@ -126,7 +126,7 @@ def dropped_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5) -> D
 
 def pack_lines(positions: np.ndarray) -> bytes:
     """Compressed keep bitmap: a 0 bit for each dropped line; lines past its end are kept."""
-    bits = np.ones(int(positions.max()) + 1, np.uint8)
+    bits = np.ones((int(positions.max()) // 8 + 1) * 8, np.uint8)
     bits[positions] = 0
     return zlib.compress(np.packbits(bits).tobytes(), 6)
 
