@@ -176,7 +176,8 @@ def _linked(rows: DataFrame, link: Callable) -> DataFrame:
                 [piece.column("node").combine_chunks(), pa.array(ids), pa.array(ids[first])], names=["node", "id", "linked"]
             )
 
-    ordered = rows.repartition("cell").sortWithinPartitions("cell", "place", "id")
+    # The same order everywhere makes nodes that share members link them to the same one.
+    ordered = rows.repartition("cell").sortWithinPartitions("cell", "place", F.xxhash64("id"), "id")
     return ordered.select("cell", "node", "id", "data").mapInArrow(run, "node long, id long, linked long")
 
 
@@ -244,17 +245,20 @@ def _path(sketched: Column, place: Column, *seed: Column) -> Column:
 
 
 def candidate_nodes(classes: DataFrame, depth: int = 6) -> DataFrame:
-    """``node, id`` of all nodes with two or more members at which branching ends."""
+    """``node, id, data`` of all nodes with two or more members at which branching ends; ``data`` is the sketch."""
     roots = [_path(F.col("sketch"), F.lit(t), F.lit(t)) for t in range(TREES)]
     level = classes.select("id", F.explode(F.array(*roots)).alias("node"), F.lit(0).cast("long").alias("before"))
     ended = []
     for d in range(depth):
         sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         met = written(level.join(sizes, "node"), "near-dup-nodes")
-        # A node that keeps most of its parent's members holds close copies: further tokens won't part them.
-        done = (F.col("n") <= NODE) | (F.col("n") >= 0.6 * F.col("before")) & (F.col("before") > 0) | F.lit(d == depth - 1)
+        # A node that keeps much of its parent's members holds close copies. Further tokens
+        # won't part them, and branching on would multiply its members.
+        done = (F.col("n") <= NODE) | (F.col("n") >= 0.3 * F.col("before")) & (F.col("before") > 0) | F.lit(d == depth - 1)
         ended.append(met.where(done).select("node", "id"))
         growing = met.where(~done)
+        if d == 0:  # most classes are alone at every root and aren't looked at again
+            classes = written(classes.join(met.select("id").distinct(), "id", "left_semi"), "near-dup-met")
         if growing.isEmpty():
             break
         children = []
@@ -265,7 +269,7 @@ def candidate_nodes(classes: DataFrame, depth: int = 6) -> DataFrame:
     out = ended[0]
     for nodes in ended[1:]:
         out = out.unionByName(nodes)
-    return out
+    return out.join(classes.select("id", F.col("sketch").alias("data")), "id")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -288,8 +292,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = written(full.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "near-dup-classes")
 
     nodes = candidate_nodes(classes.select("id", "sketch"))
-    sketched = nodes.join(classes.select("id", F.col("sketch").alias("data")), "id")
-    groups = components(link_members(sketched, link_sketches(percent / 100 - MARGIN)))
+    groups = components(link_members(nodes, link_sketches(percent / 100 - MARGIN)))
     groups = groups.select("id", F.col("component").alias("node"))
     grouped = groups.unionByName(groups.select(F.col("node").alias("id"), "node").distinct())
     compared = texts.join(grouped, F.col("doc_id") == F.col("id")).select("node", "id", "text")
