@@ -66,11 +66,11 @@ def ngram_occurrences(lines: DataFrame, n: int = 2) -> DataFrame:
     gives ``max(0, t - n + 1)`` rows.
     """
     _check_n(n)
-    return lines.select(
+    return _tokenized(lines, "file_id", "line_no", "doc").select(
         "file_id",
         "line_no",
         "doc",
-        F.posexplode(ngram_array(space_tokens(F.col("line")), n)).alias("p", "ngram"),
+        F.posexplode(ngram_array(F.col("tokens"), n)).alias("p", "ngram"),
     ).select(
         "file_id",
         "line_no",
@@ -80,9 +80,14 @@ def ngram_occurrences(lines: DataFrame, n: int = 2) -> DataFrame:
     )
 
 
+def _tokenized(lines: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and ``tokens``. As a column of their own, tokens are split once per line, not once per n-gram."""
+    return lines.select(*keep, space_tokens(F.col("line")).alias("tokens"))
+
+
 def _grams(lines: DataFrame, n: int, *keep: str) -> DataFrame:
     _check_n(n)
-    return lines.select(*keep, F.explode(ngram_array(space_tokens(F.col("line")), n)).alias("ngram"))
+    return _tokenized(lines, *keep).select(*keep, F.explode(ngram_array(F.col("tokens"), n)).alias("ngram"))
 
 
 def ngram_counts(lines: DataFrame, n: int = 2) -> DataFrame:
