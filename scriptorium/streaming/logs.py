@@ -7,9 +7,9 @@ Two incremental forms:
   the previous batch and publishes the merged state as its own partition, so a
   replayed batch rewrites the same result. Invalid lines are quarantined per
   batch. State is one row per base URL, so merging it costs little.
-- ``run_hourly_payload_stats``: per base URL and hour of request time, a
-  windowed streaming aggregation with a watermark on ``logged_at`` that keeps
-  windows open for lines arriving up to ``allowed_delay`` late.
+- ``run_hourly_payload_stats``: exact sums per base URL and hour of request
+  time. Each micro-batch publishes the sums of its own lines and readers add
+  them up, so lines count however late they arrive.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from scriptorium.operators import logs
 from scriptorium.streaming.batches import (
     BATCH_COL,
     batch_ids,
-    latest_per_key,
+    read_batches,
     run_until_caught_up,
     write_batch,
 )
@@ -63,55 +63,24 @@ def current_payload_stats(spark: SparkSession, state: str) -> DataFrame:
     )
 
 
-def hourly_stat_updates(log: DataFrame, allowed_delay: str = "36 hours") -> DataFrame:
-    """Streaming partial sums per ``base_url`` and request hour, with a watermark.
+def run_hourly_payload_stats(log: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Add the log lines available now to the sums per base URL and request hour, and stop.
 
-    ``logged_at`` holds wall-clock times without a time zone. The watermark
-    needs an instant, so the time is also read as a session-time-zone instant
-    and its hour window becomes a second grouping key: state of a window is
-    dropped once the watermark passes it. ``window_start`` is the wall-clock
-    hour itself, so the result never depends on the session time zone.
+    Each batch publishes the partial sums of its own lines. Readers add them
+    up, so a line counts in its hour however late it arrives.
     """
-    sizes = logs.valid_sizes(log, "logged_at").where(F.col("logged_at").isNotNull())
-    return (
-        sizes.withColumn("event_time", F.col("logged_at").cast("timestamp"))
-        .withWatermark("event_time", allowed_delay)
-        .groupBy(
-            "base_url",
-            F.date_trunc("hour", F.col("logged_at")).cast("timestamp_ntz").alias("window_start"),
-            F.window("event_time", "1 hour").alias("w"),
-        )
-        .agg(*partial_stat_aggs(F.col("bytes")))
-        .select(
-            "base_url",
-            "window_start",
-            F.col("w.start").alias("event_window"),
-            "n",
-            "s",
-            "q",
-            "min_bytes",
-            "max_bytes",
-        )
-    )
-
 
-def run_hourly_payload_stats(
-    log: DataFrame, output: str, checkpoint: str, allowed_delay: str = "36 hours"
-) -> StreamingQuery:
-    """Update the hourly windows with the lines available now and stop."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", F.col("logged_at")).cast("timestamp_ntz").alias("window_start")
+        sizes = logs.valid_sizes(batch, "logged_at").where(F.col("logged_at").isNotNull())
+        write_batch(sizes.groupBy("base_url", hour).agg(*partial_stat_aggs(F.col("bytes"))), output, batch_id)
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, output, batch_id)
-
-    return run_until_caught_up(
-        hourly_stat_updates(log, allowed_delay), checkpoint, publish, output_mode="update"
-    )
+    return run_until_caught_up(log, checkpoint, publish)
 
 
 def current_hourly_payload_stats(spark: SparkSession, output: str) -> DataFrame:
     """``base_url, window_start, requests, min_bytes, max_bytes, mean_bytes, variance``."""
-    latest = latest_per_key(spark, output, ["base_url", "window_start", "event_window"])
-    merged = latest.groupBy("base_url", "window_start").agg(*merge_stat_aggs())
+    merged = read_batches(spark, output).groupBy("base_url", "window_start").agg(*merge_stat_aggs())
     return merged.select(
         "base_url",
         "window_start",
