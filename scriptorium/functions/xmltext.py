@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 # Fields read from the root element of a case document.
 CASE_SCHEMA = (
     "name ARRAY<STRING>, AustLII ARRAY<STRING>, "
-    "catchphrases STRUCT<catchphrase: ARRAY<STRING>>, "
-    "sentences STRUCT<sentence: ARRAY<STRING>>, "
+    "catchphrases ARRAY<STRUCT<catchphrase: ARRAY<STRING>>>, "
+    "sentences ARRAY<STRUCT<sentence: ARRAY<STRING>>>, "
     "_corrupt_record STRING"
 )
 
 # Attribute ``id`` of each sentence, read in a second pass when needed.
-SENTENCE_ID_SCHEMA = "sentences STRUCT<sentence: ARRAY<STRUCT<_id: STRING>>>"
+SENTENCE_ID_SCHEMA = "sentences ARRAY<STRUCT<sentence: ARRAY<STRUCT<_id: STRING>>>>"
 
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -64,6 +64,11 @@ def element_texts(items: Column) -> Column:
     return F.transform(F.coalesce(items, F.array().cast("array<string>")), element_text)
 
 
+def all_blocks(blocks: Column) -> Column:
+    """The items of every block of an element that may be repeated, in document order."""
+    return F.flatten(F.filter(blocks, lambda items: items.isNotNull()))
+
+
 def case_id(file_name: Column) -> Column:
     """The case id: the file name up to its first dot (all of it if none)."""
     return F.substring_index(file_name, ".", 1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.text import strip_control, strip_control_all
 from scriptorium.functions.xmltext import (
+    all_blocks,
     case_id,
     element_texts,
     is_well_formed,
@@ -54,12 +55,12 @@ def parse_case_files(files: DataFrame) -> DataFrame:
         ok.alias("well_formed"),
         when_ok(strip_control(F.array_join(element_texts(F.col("x.name")), ""))).alias("name"),
         when_ok(strip_control(F.array_join(element_texts(F.col("x.AustLII")), ""))).alias("url"),
-        when_ok(element_texts(F.col("x.catchphrases.catchphrase"))).alias("catchphrases"),
-        when_ok(element_texts(F.col("x.sentences.sentence"))).alias("sentences_raw"),
+        when_ok(element_texts(all_blocks(F.col("x.catchphrases.catchphrase")))).alias("catchphrases"),
+        when_ok(element_texts(all_blocks(F.col("x.sentences.sentence")))).alias("sentences_raw"),
         when_ok(
             F.transform(
                 F.coalesce(
-                    parse_sentence_ids(F.col("xml"))["sentences"]["sentence"],
+                    all_blocks(parse_sentence_ids(F.col("xml"))["sentences"]["sentence"]),
                     F.array().cast("array<struct<_id:string>>"),
                 ),
                 lambda s: s["_id"],

@@ -23,7 +23,13 @@ REPLY_SCHEMA = (
     "sentences ARRAY<STRUCT<tokens: ARRAY<STRUCT<word: STRING, ner: STRING>>>>, "
     "_corrupt_record STRING"
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    # Single quotes and NaN aren't JSON.
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def parse_replies(annotations: DataFrame, reply_col: str = "reply") -> DataFrame:
