@@ -74,7 +74,7 @@ def size_stats(sizes: DataFrame, keys: list[str]) -> DataFrame:
         F.col("n").alias("requests"),
         "min_bytes",
         "max_bytes",
-        *finish_stats(F.col("n"), F.col("s"), F.col("q")),
+        *finish_stats(),
     )
 
 

@@ -59,7 +59,7 @@ def current_payload_stats(spark: SparkSession, state: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     latest = spark.read.parquet(state).where(F.col(BATCH_COL) == ids[-1])
     return latest.select(
-        "base_url", "min_bytes", "max_bytes", *finish_stats(F.col("n"), F.col("s"), F.col("q"))
+        "base_url", "min_bytes", "max_bytes", *finish_stats()
     )
 
 
@@ -87,5 +87,5 @@ def current_hourly_payload_stats(spark: SparkSession, output: str) -> DataFrame:
         F.col("n").cast("bigint").alias("requests"),
         "min_bytes",
         "max_bytes",
-        *finish_stats(F.col("n"), F.col("s"), F.col("q")),
+        *finish_stats(),
     )

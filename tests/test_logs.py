@@ -93,3 +93,14 @@ def test_reading_log_files_as_text(spark, scratch):
         fh.write("h,/a,GET,3B\nh,/b,GET,238B\n")
     stats_rows = log_job.run_payload_stats(spark, folder, None).collect()
     assert [(r["base_url"], r["mean_bytes"]) for r in stats_rows] == [("h", 120)]
+
+
+def test_statistics_are_exact_for_every_64_bit_size(spark):
+    most, least = 2**63 - 1, -(2**63)
+    sizes = {"a": [1, 99999999999999999], "b": [most, most], "c": [most, least], "d": [-5, 2, 2], "e": [least] * 3 + [0]}
+    log = spark.createDataFrame([(f"{url},x,GET,{size}B",) for url, all_ in sizes.items() for size in all_], "line string")
+    for row in logs.payload_stats(log).collect():
+        values = sizes[row["base_url"]]
+        n, s = len(values), sum(values)
+        assert row["mean_bytes"] == s // n
+        assert int(row["variance"]) == (n * sum(v * v for v in values) - s * s) // (n * n)
