@@ -14,14 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import strip_control, strip_control_all
-from scriptorium.functions.xmltext import (
-    all_blocks,
-    case_id,
-    element_texts,
-    is_well_formed,
-    parse_case_xml,
-    parse_sentence_ids,
-)
+from scriptorium.functions.xmltext import case_id, parse_case_xml
 
 RECORD_FIELDS = ["id", "name", "url", "catchphrase", "sentence", "person", "location", "organization"]
 ENTITY_FIELDS = ["person", "location", "organization"]
@@ -40,32 +33,19 @@ def parse_case_files(files: DataFrame) -> DataFrame:
     ``sentences_raw`` (raw sentence texts, white space kept) and
     ``sentence_ids``. The four text parts are NULL for a malformed file.
     """
-    parsed = files.withColumn("x", parse_case_xml(F.col("xml")))
-    ok = is_well_formed(F.col("x"))
-
-    def when_ok(value: Column) -> Column:
-        return F.when(ok, value)
-
+    parsed = files.withColumn("x", parse_case_xml("xml"))
     return parsed.select(
         "file_id",
         "path",
         "file_name",
         "modified_at",
         case_id(F.col("file_name")).alias("id"),
-        ok.alias("well_formed"),
-        when_ok(strip_control(F.array_join(element_texts(F.col("x.name")), ""))).alias("name"),
-        when_ok(strip_control(F.array_join(element_texts(F.col("x.AustLII")), ""))).alias("url"),
-        when_ok(element_texts(all_blocks(F.col("x.catchphrases.catchphrase")))).alias("catchphrases"),
-        when_ok(element_texts(all_blocks(F.col("x.sentences.sentence")))).alias("sentences_raw"),
-        when_ok(
-            F.transform(
-                F.coalesce(
-                    all_blocks(parse_sentence_ids(F.col("xml"))["sentences"]["sentence"]),
-                    F.array().cast("array<struct<_id:string>>"),
-                ),
-                lambda s: s["_id"],
-            )
-        ).alias("sentence_ids"),
+        F.col("x").isNotNull().alias("well_formed"),
+        strip_control(F.col("x.name")).alias("name"),
+        strip_control(F.col("x.url")).alias("url"),
+        "x.catchphrases",
+        F.col("x.sentences").alias("sentences_raw"),
+        "x.sentence_ids",
     )
 
 

@@ -19,26 +19,19 @@ ENTITY_LABELS = {"person": "PERSON", "location": "LOCATION", "organization": "OR
 # Fine-grained place labels that the tagger may emit instead of LOCATION.
 FINE_LOCATION_LABELS = ["CITY", "COUNTRY", "STATE_OR_PROVINCE"]
 
-REPLY_SCHEMA = (
-    "sentences ARRAY<STRUCT<tokens: ARRAY<STRUCT<word: STRING, ner: STRING>>>>, "
-    "_corrupt_record STRING"
-)
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    # Single quotes and NaN aren't JSON.
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# A reply is read as a field of an object that ends after it, so text behind the reply shows.
+REPLY_SCHEMA = "reply STRUCT<sentences: ARRAY<STRUCT<tokens: ARRAY<STRUCT<word: STRING, ner: STRING>>>>>, whole BOOLEAN"
+# Single quotes and NaN aren't JSON.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_replies(annotations: DataFrame, reply_col: str = "reply") -> DataFrame:
-    """Add ``parsed`` (the reply struct) and ``valid_reply`` to stored replies."""
-    parsed = annotations.withColumn("parsed", F.from_json(F.col(reply_col), REPLY_SCHEMA, _JSON_OPTIONS))
-    return parsed.withColumn(
-        "valid_reply",
-        F.col("parsed").isNotNull() & F.col("parsed._corrupt_record").isNull(),
-    )
+    """Add ``parsed`` (the reply struct) and ``valid_reply`` (whether it is JSON) to stored replies."""
+    framed = F.concat(F.lit('{"reply":'), F.col(reply_col), F.lit(',"whole":true}'))
+    read = annotations.withColumn("_read", F.from_json(framed, REPLY_SCHEMA, _JSON_OPTIONS))
+    return read.withColumns(
+        {"parsed": F.col("_read.reply"), "valid_reply": F.coalesce("_read.whole", F.lit(False))}
+    ).drop("_read")
 
 
 def invalid_replies(annotations: DataFrame) -> DataFrame:

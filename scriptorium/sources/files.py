@@ -1,8 +1,8 @@
 """Readers for corpora, request logs and case files stored as plain files.
 
 Each reader returns the same columns as the matching table form, so every
-operator runs on either. A missing path raises, and Spark's listing skips
-hidden files (names starting with ``_`` or ``.``).
+operator runs on either. A missing path raises. Spark's listing skips hidden
+files (names starting with ``_`` or ``.``); only case folders include them.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scriptorium.functions.xmltext import decoded_xml
+from scriptorium.session import fresh_work_dir
+
 
 def decoded_file_name(meta_name: Column) -> Column:
     """The base name of a file as written; Spark's metadata name is URL-encoded."""
@@ -53,18 +56,47 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _visible_copies(spark: SparkSession, path: str) -> str | None:
+    """A new work folder with copies of the hidden files in ``path``, each name led by an ``f``; None if there are none.
+
+    Only names pass through the driver's memory. Copies keep the time of the last change.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    folder = hadoop.Path(path)
+    found = folder.getFileSystem(conf).globStatus(hadoop.Path(folder, "[_.]*")) or []
+    hidden = [status for status in found if status.isFile() and not status.getPath().getName().endswith(".crc")]
+    if not hidden:
+        return None
+    copies = fresh_work_dir(spark, "hidden-files")
+    for status in hidden:
+        source = status.getPath()
+        copy = hadoop.Path(copies, f"f{source.getName()}")
+        target = copy.getFileSystem(conf)
+        hadoop.FileUtil.copy(source.getFileSystem(conf), source, target, copy, False, conf)
+        target.setTimes(copy, status.getModificationTime(), -1)
+    return copies
+
+
 def read_case_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_id, path, file_name, modified_at, xml, n_bytes``: one row per file.
 
-    Every regular file directly in ``path`` is read whatever its extension;
-    the folder is not searched recursively.
+    Every regular file directly in ``path`` is read whatever its name; the
+    folder is not searched recursively. ``xml`` is decoded as the file
+    declares, and NULL when its bytes don't fit that encoding.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.format("binaryFile").load(path).withColumn("file_name", F.substring_index("path", "/", -1))
+    copies = _visible_copies(spark, path)
+    if copies:
+        hidden = spark.read.format("binaryFile").load(copies)
+        name = F.substring(F.substring_index("path", "/", -1), 2, 2**31 - 1)
+        hidden = hidden.withColumn("file_name", name).withColumn("path", F.concat(F.lit(path.rstrip("/") + "/"), "file_name"))
+        files = files.unionByName(hidden)
     return files.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.col("_metadata.file_path").alias("path"),
-        decoded_file_name(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("value").alias("xml"),
-        F.col("_metadata.file_size").alias("n_bytes"),
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        "file_name",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        decoded_xml("content").alias("xml"),
+        F.col("length").alias("n_bytes"),
     )

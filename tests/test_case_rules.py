@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from scriptorium.functions.xmltext import decode_xml
 from scriptorium.operators import cases, entities, search
 from scriptorium.plans import case_job
 from scriptorium.sources.files import read_case_files
@@ -149,3 +150,55 @@ def test_reading_case_folder(spark, scratch):
     assert got == {"a.xml": True, "b.TXT": True, "c": False}
     with pytest.raises(Exception):
         read_case_files(spark, os.path.join(scratch, "missing")).count()
+
+
+def test_text_is_read_as_the_document_states_it(spark):
+    frame = files(
+        spark,
+        ("cdata.xml", 0, "<case><name><![CDATA[a <b> c &lt; ]]><i> d</i><!-- no --></name></case>"),
+        ("blocks.xml", 0, "<c><sentences><sentence>1</sentence></sentences><sentences><sentence id='x'>2</sentence></sentences></c>"),
+        ("after.xml", 0, "<case/>junk"),
+        ("second.xml", 0, "<case/><case/>"),
+        ("comment.xml", 0, "<case/><!-- fine -->\n"),
+    )
+    got = {r["id"]: r for r in cases.read_cases(frame).collect()}
+    assert got["cdata"]["name"] == "a <b> c &lt;  d"
+    assert got["blocks"]["sentence"] == ["1", "2"]
+    assert {i for i, r in got.items() if not r["well_formed"]} == {"after", "second"}
+
+
+@pytest.mark.parametrize(
+    ("content", "text"),
+    [
+        ("<?xml version='1.0' encoding='ISO-8859-1'?><c>é</c>".encode("latin-1"), "é"),
+        ("<?xml version='1.0' encoding='UTF-8'?><c>é</c>".encode("utf-16"), "é"),
+        ("<c>é</c>".encode("utf-8-sig"), "é"),
+        ("<c>é</c>".encode("latin-1"), None),
+        (b"<?xml version='1.0' encoding='no-such'?><c/>", None),
+    ],
+)
+def test_files_are_decoded_as_they_declare(content, text):
+    decoded = decode_xml(content)
+    assert (decoded is None) if text is None else (text in decoded)
+
+
+def test_only_whole_json_replies_count(spark):
+    reply = '{"sentences":[{"tokens":[{"word":"Ada","ner":"PERSON"}]}]}'
+    replies = [reply, f"{reply} x", f"{reply},{reply}", f"{reply}]", f"{reply}" + "}", reply[:-1], reply.replace('"', "'"), "", None, "5", "null"]
+    frame = spark.createDataFrame([(i, i, 0, r) for i, r in enumerate(replies)], "annotation_id bigint, file_id bigint, sentence_id bigint, reply string")
+    assert [r["annotation_id"] for r in entities.annotation_tokens(frame).collect()] == [0]
+    assert {r["annotation_id"] for r in entities.invalid_replies(frame).collect()} == set(range(1, 9))
+
+
+def test_folder_of_any_names_and_encodings(spark, scratch):
+    contents = {
+        "_a.xml": case_xml(name="hidden").encode(),
+        ".b": case_xml(name="dotted").encode(),
+        "c d+%.txt": b"<?xml version='1.0' encoding='ISO-8859-1'?><c><name>Caf\xe9</name></c>",
+        "bad.xml": b"<c>\xe9</c>",
+    }
+    for name, content in contents.items():
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(content)
+    got = {r["file_name"]: r["name"] for r in cases.read_cases(read_case_files(spark, scratch)).collect()}
+    assert got == {"_a.xml": "hidden", ".b": "dotted", "c d+%.txt": "Café", "bad.xml": None}
