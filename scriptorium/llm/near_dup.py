@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from scriptorium.llm.tables import whole_runs, written
 
-SKETCH = 128  # minwise tokens per set, of four bytes each
-TREES = 8
+SKETCH = 128  # minwise tokens per set, of two bytes each
+TREES = 8  # their roots take one token each, of four bytes
 BRANCHES = 2
 NODE = 64  # members that are compared exhaustively
 # A pair at the threshold falls four standard errors short of its similarity less than once in 10,000.
@@ -57,13 +57,13 @@ def shingles(text: bytes | None, width: int) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of ``SKETCH`` hash functions."""
+    """The low half of the set's smallest value under each of ``SKETCH`` hash functions, then the high halves for the roots."""
     low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
     least = np.full(SKETCH, np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(hashes), 1024):
         values = low[at : at + 1024] * _FACTORS[:, None] + high[at : at + 1024]
         np.minimum(least, values.min(axis=1), out=least)
-    return least
+    return np.concatenate([least, least[:TREES] >> np.uint32(16)]).astype(np.uint16)
 
 
 def _sketches(width: int):
@@ -83,21 +83,6 @@ def _sketches(width: int):
     return run
 
 
-def _shingle_sets(width: int, most: int = 16_000_000):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start, sets, held = 0, [], 0
-            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist(), 1):
-                sets.append(shingles(text, width).tobytes())
-                held += len(sets[-1])
-                if held >= most or i == batch.num_rows:
-                    part = batch.slice(start, i - start)
-                    yield pa.RecordBatch.from_arrays([part.column("node"), part.column("id"), pa.array(sets, pa.binary())], names=["node", "id", "data"])
-                    start, sets, held = i, [], 0
-
-    return run
-
-
 def _labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest row reachable from each of ``n`` rows over the edges ``a``-``b``."""
     label = np.arange(n)
@@ -118,7 +103,7 @@ def link_sketches(least: float) -> Callable:
     """Links rows of a node whose sketches agree on a share ``least`` of their tokens."""
 
     def link(nodes: np.ndarray, data: list[bytes]) -> np.ndarray:
-        tokens = np.frombuffer(b"".join(data), np.uint32).reshape(-1, SKETCH)
+        tokens = np.frombuffer(b"".join(data), np.uint16).reshape(-1, SKETCH + TREES)[:, :SKETCH]
         found_a, found_b = [], []
         rows, step = np.arange(len(nodes)), 0
         while len(rows):  # every row against the one ``step`` places on, for all nodes at once
@@ -143,19 +128,20 @@ def similarity(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return shared, len(both) - shared
 
 
-def link_sets(percent: int) -> Callable:
-    """Links rows of a node whose full sets share ``percent`` hundredths of their union."""
+def link_texts(width: int, percent: int) -> Callable:
+    """Links rows of a node whose texts' full sets share ``percent`` hundredths of their union."""
 
     def link(nodes: np.ndarray, data: list[bytes]) -> np.ndarray:
         label = np.arange(len(nodes))
-        sets = [np.frombuffer(d, np.uint64) for d in data]
         starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], len(nodes)], strict=True):
+            sets = [shingles(text, width) for text in data[start:end]]
             for i in range(start + 1, end):
                 for j in range(start, i):
-                    small, large = sorted((len(sets[i]), len(sets[j])))
+                    one, other = sets[i - start], sets[j - start]
+                    small, large = sorted((len(one), len(other)))
                     if label[i] != label[j] and 100 * small >= percent * large:
-                        shared, union = similarity(sets[i], sets[j])
+                        shared, union = similarity(one, other)
                         if 100 * shared >= percent * union:
                             old, new = sorted((label[i], label[j]), reverse=True)
                             part = label[start : i + 1]
@@ -165,8 +151,27 @@ def link_sets(percent: int) -> Callable:
     return link
 
 
-def _linked(rows: DataFrame, link: Callable) -> DataFrame:
-    """``node, cell, id, linked`` with the first linked row of each row's cell; anchors come first."""
+def likely(rows: DataFrame, key: str, ids: DataFrame, bits: int = 2**26) -> DataFrame:
+    """All ``rows`` whose ``key`` is among ``ids``, and few others, without a shuffle.
+
+    The ids set bits of a bitmap whose size is fixed, so its broadcast is
+    bounded (8 MB for 2**26 bits). The more ids there are, the more other
+    rows pass; a join afterwards removes them.
+    """
+    spot = F.pmod(F.xxhash64(F.col(key)), F.lit(bits))
+    marked = ids.select(F.pmod(F.xxhash64(F.col(ids.columns[0])), F.lit(bits)).alias("spot"))
+    maps = marked.groupBy(F.bitmap_bucket_number("spot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("marks")
+    )
+    at = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked_here = F.expr("shiftright(byte, cast(at % 8 as int)) & 1") == 1
+    met = rows.withColumn("bucket", F.bitmap_bucket_number(spot)).join(F.broadcast(maps), "bucket")
+    return met.withColumns({"at": at, "byte": byte}).where(marked_here).select(*rows.columns)
+
+
+def _linked(places: DataFrame, data: DataFrame, link: Callable) -> DataFrame:
+    """``node, id, linked`` with the first linked row of each row's cell; anchors come first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in whole_runs(batches, "cell"):
@@ -177,14 +182,26 @@ def _linked(rows: DataFrame, link: Callable) -> DataFrame:
             )
 
     # The same order everywhere makes nodes that share members link them to the same one.
-    ordered = rows.repartition("cell").sortWithinPartitions("cell", "place", F.xxhash64("id"), "id")
+    ordered = places.join(data, "id").repartition("cell").sortWithinPartitions("cell", "place", F.xxhash64("id"), "id")
     return ordered.select("cell", "node", "id", "data").mapInArrow(run, "node long, id long, linked long")
 
 
-def link_members(members: DataFrame, link: Callable, size: int = NODE) -> DataFrame:
+def _through_least(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same ids: each ``a`` is tied to its least partner, and so are its other partners.
+
+    Members of a large group mostly share their partners, so the links among
+    partners are few. An ``a`` may have as many partners as it has nodes.
+    """
+    partners = links.groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("to"))
+    least = F.col("to")[0]
+    ties = F.transform("to", lambda b: F.struct(F.when(b == least, F.col("a")).otherwise(b).alias("a"), least.alias("b")))
+    return partners.select(F.explode(ties).alias("tie")).select("tie.*").distinct()
+
+
+def link_members(members: DataFrame, data: DataFrame, link: Callable, size: int = NODE) -> DataFrame:
     """Links ``a, b`` that connect all similar members of each node, whatever its size.
 
-    ``members`` has ``node``, ``id`` and ``data``. A node of up to ``size``
+    ``members`` has ``node`` and ``id``; ``data`` has ``id`` and the ``data`` to compare. A node of up to ``size``
     members is one cell. A larger one is dealt over several cells that share
     one member, the anchor. Members that no cell connects to the anchor are
     then compared with the whole node, in blocks.
@@ -197,9 +214,9 @@ def link_members(members: DataFrame, link: Callable, size: int = NODE) -> DataFr
     own = F.pmod(F.xxhash64("id", F.lit("cell")), F.col("cells"))
     rest = placed.where("id != anchor").select("*", own.alias("k"), F.lit(1).alias("place"))
     anchors = placed.where("id = anchor").select("*", every.alias("k"), F.lit(0).alias("place"))
-    dealt = rest.unionByName(anchors).select(F.xxhash64("node", "k").alias("cell"), "node", "place", "id", "data")
-    first = written(_linked(dealt, link), "near-dup-links")
-    links = first.where("id != linked").select(F.col("id").alias("a"), F.col("linked").alias("b"))
+    dealt = rest.unionByName(anchors).select(F.xxhash64("node", "k").alias("cell"), "node", "place", "id")
+    first = written(_linked(dealt, data, link), "near-dup-links")
+    links = _through_least(first.where("id != linked").select(F.col("id").alias("a"), F.col("linked").alias("b")))
 
     large = written(nodes.where("cells > 1"), "near-dup-large-nodes")
     if large.isEmpty():
@@ -207,11 +224,11 @@ def link_members(members: DataFrame, link: Callable, size: int = NODE) -> DataFr
     astray = first.join(large, "node").where("linked != anchor").select("node", "id", "cells")
     blocks = astray.groupBy("node").agg(F.ceil(F.count("*") / size).alias("blocks"))
     block = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks"))
-    asked = astray.join(blocks, "node").join(members, ["node", "id"]).select("node", "id", "data", every.alias("k"), block.alias("m"), F.lit(0).alias("place"))
+    asked = astray.join(blocks, "node").select("node", "id", every.alias("k"), block.alias("m"), F.lit(0).alias("place"))
     whole = members.join(large, "node").join(blocks, "node")
-    answering = whole.select("node", "id", "data", own.alias("k"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("m"), F.lit(1).alias("place"))
-    again = asked.unionByName(answering).select(F.xxhash64("node", "k", "m").alias("cell"), "node", "place", "id", "data")
-    more = _linked(again, link).where("id != linked").select(F.col("id").alias("a"), F.col("linked").alias("b"))
+    answering = whole.select("node", "id", own.alias("k"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("m"), F.lit(1).alias("place"))
+    again = asked.unionByName(answering).select(F.xxhash64("node", "k", "m").alias("cell"), "node", "place", "id")
+    more = _linked(again, data, link).where("id != linked").select(F.col("id").alias("a"), F.col("linked").alias("b"))
     return links.unionByName(more)
 
 
@@ -239,14 +256,17 @@ def components(links: DataFrame) -> DataFrame:
         seen = now
 
 
-def _path(sketched: Column, place: Column, *seed: Column) -> Column:
+def _path(place: Column, *seed: Column) -> Column:
     """The node that a set reaches by its minwise token number ``place``."""
-    return F.xxhash64(*seed, F.substring(sketched, place * 4 + 1, F.lit(4)))
+    return F.xxhash64(*seed, F.substring("data", place * 2 + 1, F.lit(2)))
 
 
-def candidate_nodes(classes: DataFrame, depth: int = 6) -> DataFrame:
-    """``node, id, data`` of all nodes with two or more members at which branching ends; ``data`` is the sketch."""
-    roots = [_path(F.col("sketch"), F.lit(t), F.lit(t)) for t in range(TREES)]
+def candidate_nodes(classes: DataFrame, depth: int = 6) -> tuple[DataFrame, DataFrame]:
+    """``node, id`` of all nodes with two or more members at which branching ends, and the sketches of their members.
+
+    ``classes`` has ``id`` and the sketch as ``data``.
+    """
+    roots = [_path(F.lit(t), F.lit(t), F.substring("data", 2 * (SKETCH + t) + 1, 2)) for t in range(TREES)]
     level = classes.select("id", F.explode(F.array(*roots)).alias("node"), F.lit(0).cast("long").alias("before"))
     ended = []
     for d in range(depth):
@@ -258,18 +278,18 @@ def candidate_nodes(classes: DataFrame, depth: int = 6) -> DataFrame:
         ended.append(met.where(done).select("node", "id"))
         growing = met.where(~done)
         if d == 0:  # most classes are alone at every root and aren't looked at again
-            classes = written(classes.join(met.select("id").distinct(), "id", "left_semi"), "near-dup-met")
+            classes = written(likely(classes, "id", met.select("id")), "near-dup-met")
         if growing.isEmpty():
             break
         children = []
         for j in range(BRANCHES):
             place = (TREES + F.pmod(F.xxhash64("node", F.lit(j)), F.lit(SKETCH - TREES))).cast("int")
-            children.append(_path(F.col("sketch"), place, F.col("node"), F.lit(j)))
+            children.append(_path(place, F.col("node"), F.lit(j)))
         level = growing.join(classes, "id").select("id", F.explode(F.array(*children)).alias("node"), F.col("n").alias("before"))
     out = ended[0]
     for nodes in ended[1:]:
         out = out.unionByName(nodes)
-    return out.join(classes.select("id", F.col("sketch").alias("data")), "id")
+    return out, classes
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -291,12 +311,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     full = sets.where("n_shingles > 0 and doc_id is not null")
     classes = written(full.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "near-dup-classes")
 
-    nodes = candidate_nodes(classes.select("id", "sketch"))
-    groups = components(link_members(nodes, link_sketches(percent / 100 - MARGIN)))
+    nodes, sketches = candidate_nodes(classes.select("id", F.col("sketch").alias("data")))
+    groups = components(link_members(nodes, sketches, link_sketches(percent / 100 - MARGIN)))
     groups = groups.select("id", F.col("component").alias("node"))
-    grouped = groups.unionByName(groups.select(F.col("node").alias("id"), "node").distinct())
-    compared = texts.join(grouped, F.col("doc_id") == F.col("id")).select("node", "id", "text")
-    confirmed = link_members(written(compared.mapInArrow(_shingle_sets(width), "node long, id long, data binary"), "near-dup-sets"), link_sets(percent))
+    grouped = written(groups.unionByName(groups.select(F.col("node").alias("id"), "node").distinct()), "near-dup-groups")
+    compared = likely(texts, "doc_id", grouped.select("id")).select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"))
+    confirmed = link_members(grouped, compared, link_texts(width, percent))
     linked = components(confirmed)
 
     named = classes.join(linked, "id", "left").select(F.col("set_key").alias("key"), F.coalesce("component", "id").alias("found"))
