@@ -25,6 +25,7 @@ SKETCH = 128  # minwise tokens per set, of two bytes each
 TREES = 8  # their roots take one token each, of four bytes
 BRANCHES = 2
 NODE = 64  # members that are compared exhaustively
+BLOCK = 256  # members of a large node that meet as many unconnected ones at a time
 # A pair at the threshold falls four standard errors short of its similarity less than once in 10,000.
 MARGIN = 4 * np.sqrt(0.16 / SKETCH)
 
@@ -129,22 +130,27 @@ def similarity(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
 
 
 def link_texts(width: int, percent: int) -> Callable:
-    """Links rows of a node whose texts' full sets share ``percent`` hundredths of their union."""
+    """Links rows of a node whose texts' full sets share ``percent`` hundredths of their union.
+
+    Sketches rule out most pairs before their sets are compared.
+    """
 
     def link(nodes: np.ndarray, data: list[bytes]) -> np.ndarray:
         label = np.arange(len(nodes))
         starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], len(nodes)], strict=True):
             sets = [shingles(text, width) for text in data[start:end]]
-            for i in range(start + 1, end):
-                for j in range(start, i):
-                    one, other = sets[i - start], sets[j - start]
-                    small, large = sorted((len(one), len(other)))
-                    if label[i] != label[j] and 100 * small >= percent * large:
-                        shared, union = similarity(one, other)
-                        if 100 * shared >= percent * union:
-                            old, new = sorted((label[i], label[j]), reverse=True)
-                            part = label[start : i + 1]
+            tokens = np.stack([sketch(found)[:SKETCH] for found in sets])
+            sizes = np.array([len(found) for found in sets])
+            part = label[start:end]
+            for i in range(1, len(sets)):
+                fitting = 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
+                alike = (tokens[:i] == tokens[i]).mean(axis=1) >= percent / 100 - MARGIN
+                for j in np.flatnonzero(fitting & alike & (part[:i] != part[i])):
+                    if part[i] != part[j]:
+                        shared, union = similarity(sets[i], sets[j])
+                        if shared and 100 * shared >= percent * union:
+                            old, new = max(part[i], part[j]), min(part[i], part[j])
                             part[part == old] = new
         return label
 
@@ -186,50 +192,48 @@ def _linked(places: DataFrame, data: DataFrame, link: Callable) -> DataFrame:
     return ordered.select("cell", "node", "id", "data").mapInArrow(run, "node long, id long, linked long")
 
 
-def _through_least(links: DataFrame) -> DataFrame:
-    """Fewer links that connect the same ids: each ``a`` is tied to its least partner, and so are its other partners.
+def _share(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(parts)), F.col(parts))
 
-    Members of a large group mostly share their partners, so the links among
-    partners are few. An ``a`` may have as many partners as it has nodes.
-    """
-    partners = links.groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("to"))
-    least = F.col("to")[0]
-    ties = F.transform("to", lambda b: F.struct(F.when(b == least, F.col("a")).otherwise(b).alias("a"), least.alias("b")))
-    return partners.select(F.explode(ties).alias("tie")).select("tie.*").distinct()
+
+def _every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+
+def _links(linked: DataFrame) -> DataFrame:
+    return linked.where("id != linked").select(F.col("id").alias("a"), F.col("linked").alias("b"))
 
 
-def link_members(members: DataFrame, data: DataFrame, link: Callable, size: int = NODE) -> DataFrame:
-    """Links ``a, b`` that connect all similar members of each node, whatever its size.
+def connected(members: DataFrame, data: DataFrame, link: Callable) -> DataFrame:
+    """``id, component`` for ids connected by links between similar members of a node, whatever its size.
 
-    ``members`` has ``node`` and ``id``; ``data`` has ``id`` and the ``data`` to compare. A node of up to ``size``
-    members is one cell. A larger one is dealt over several cells that share
-    one member, the anchor. Members that no cell connects to the anchor are
-    then compared with the whole node, in blocks.
+    ``members`` has ``node`` and ``id``; ``data`` has ``id`` and the ``data``
+    to compare. A node of up to ``NODE`` members is one cell. A larger one is
+    dealt over several cells that share one member, the anchor. Members that
+    no link in any node connects to the anchor are then compared with the
+    whole node, in blocks, so that no link is lost.
     """
-    order = F.xxhash64("id")
-    nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(order.alias("h"), "id")).alias("anchor"))
-    nodes = nodes.where("n > 1").select("node", F.ceil(F.col("n") / size).alias("cells"), F.col("anchor.id").alias("anchor"))
+    nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("least"))
+    nodes = nodes.where("n > 1").select("node", "n", F.ceil(F.col("n") / NODE).alias("cells"), F.col("least.id").alias("anchor"))
     placed = members.join(nodes, "node")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))
-    own = F.pmod(F.xxhash64("id", F.lit("cell")), F.col("cells"))
-    rest = placed.where("id != anchor").select("*", own.alias("k"), F.lit(1).alias("place"))
-    anchors = placed.where("id = anchor").select("*", every.alias("k"), F.lit(0).alias("place"))
+    rest = placed.where("id != anchor").select("*", _share("cells").alias("k"), F.lit(1).alias("place"))
+    anchors = placed.where("id = anchor").select("*", _every("cells").alias("k"), F.lit(0).alias("place"))
     dealt = rest.unionByName(anchors).select(F.xxhash64("node", "k").alias("cell"), "node", "place", "id")
-    first = written(_linked(dealt, data, link), "near-dup-links")
-    links = _through_least(first.where("id != linked").select(F.col("id").alias("a"), F.col("linked").alias("b")))
+    found = components(_links(_linked(dealt, data, link)))
 
     large = written(nodes.where("cells > 1"), "near-dup-large-nodes")
     if large.isEmpty():
-        return links
-    astray = first.join(large, "node").where("linked != anchor").select("node", "id", "cells")
-    blocks = astray.groupBy("node").agg(F.ceil(F.count("*") / size).alias("blocks"))
-    block = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks"))
-    asked = astray.join(blocks, "node").select("node", "id", every.alias("k"), block.alias("m"), F.lit(0).alias("place"))
-    whole = members.join(large, "node").join(blocks, "node")
-    answering = whole.select("node", "id", own.alias("k"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("m"), F.lit(1).alias("place"))
+        return found
+    mains = large.join(found.select(F.col("id").alias("anchor"), F.col("component").alias("main")), "anchor", "left")
+    placed = members.join(mains, "node").join(found, "id", "left")
+    apart = F.coalesce("component", "id") != F.coalesce("main", "anchor")
+    astray = written(placed.where(apart).select("node", "id", F.ceil(F.col("n") / BLOCK).alias("parts")), "near-dup-astray")
+    blocks = astray.groupBy("node", "parts").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    asked = astray.join(blocks.drop("parts"), "node").select("node", "id", _every("parts").alias("k"), _share("blocks").alias("m"), F.lit(0).alias("place"))
+    answering = members.join(blocks, "node").select("node", "id", _share("parts").alias("k"), _every("blocks").alias("m"), F.lit(1).alias("place"))
     again = asked.unionByName(answering).select(F.xxhash64("node", "k", "m").alias("cell"), "node", "place", "id")
-    more = _linked(again, data, link).where("id != linked").select(F.col("id").alias("a"), F.col("linked").alias("b"))
-    return links.unionByName(more)
+    known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return components(known.unionByName(_links(_linked(again, data, link))))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -312,12 +316,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = written(full.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "near-dup-classes")
 
     nodes, sketches = candidate_nodes(classes.select("id", F.col("sketch").alias("data")))
-    groups = components(link_members(nodes, sketches, link_sketches(percent / 100 - MARGIN)))
+    groups = connected(nodes, sketches, link_sketches(percent / 100 - MARGIN))
     groups = groups.select("id", F.col("component").alias("node"))
     grouped = written(groups.unionByName(groups.select(F.col("node").alias("id"), "node").distinct()), "near-dup-groups")
     compared = likely(texts, "doc_id", grouped.select("id")).select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"))
-    confirmed = link_members(grouped, compared, link_texts(width, percent))
-    linked = components(confirmed)
+    linked = connected(grouped, compared, link_texts(width, percent))
 
     named = classes.join(linked, "id", "left").select(F.col("set_key").alias("key"), F.coalesce("component", "id").alias("found"))
     result = sets.select("doc_id", "n_shingles", "set_key").join(named, F.col("set_key") == F.col("key"), "left")
