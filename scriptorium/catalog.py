@@ -417,7 +417,8 @@ def model_entity_tags(spark: SparkSession, tables: str) -> DataFrame:
     """
     path = f"{fresh_work_dir(spark, 'entity-model')}/model"
     tagger.save(_trained_tagger(spark, tables), path)
-    tags = entities.tag_with_model(
-        cases.case_sentences(_winners(spark, tables)), lambda: tagger.SentencePredictor(path)
-    )
-    return entities.entity_sets_by(tags, "id")
+    winners = _winners(spark, tables)
+    tags = entities.tag_with_model(cases.case_sentences(winners), lambda: tagger.SentencePredictor(path))
+    found = winners.select("id").join(entities.entity_sets_by(tags, "id"), "id", "left")
+    none = F.array().cast("array<string>")
+    return found.select("id", *[F.coalesce(field, none).alias(field) for field in entities.ENTITY_LABELS])

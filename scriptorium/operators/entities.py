@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import letter_digit_tokens
-from scriptorium.session import broadcast_if_small
 
 # Entity classes kept in a case record, with the tagger label of each.
 ENTITY_LABELS = {"person": "PERSON", "location": "LOCATION", "organization": "ORGANIZATION"}
@@ -162,42 +161,19 @@ def tag_with_gazetteer(
     """``id, pos, token_pos, word, ner`` for every sentence token a phrase covers.
 
     Sentence tokens are letter-digit runs numbered from 0. A match is a run of
-    consecutive tokens equal to all tokens of a phrase. For every start and
-    every phrase length up to the longest phrase, the run is looked up in the
-    dictionary with an equi-join (broadcast when the dictionary is proven
-    small). A covered token takes the label of its longest covering match,
-    then the earliest start, then the smallest label.
+    consecutive tokens equal to all tokens of a phrase. Each token is looked
+    up once, among the first tokens of phrases; only where one begins there
+    is the rest compared, so long phrases cost nothing elsewhere. A covered
+    token takes the label of its longest covering match, then the earliest
+    start, then the smallest label.
     """
-    phrases = gazetteer_phrases(gazetteer)
-    longest = phrases.agg(F.max("k")).first()[0]
-    if longest is None:
-        schema = "id string, pos int, token_pos int, word string, ner string"
-        return sentences.sparkSession.createDataFrame([], schema)
+    phrases = gazetteer_phrases(gazetteer).withColumn("word", F.substring_index("key", " ", 1))
     tokens = sentences.select("id", "pos", letter_digit_tokens(F.col(text_col)).alias("t"))
-    size = F.size("t")
-    runs = tokens.select(
-        "id",
-        "pos",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.lit(longest)),
-                    lambda k: F.transform(
-                        F.when(size >= k, F.sequence(F.lit(0), size - k)).otherwise(
-                            F.array().cast("array<int>")
-                        ),
-                        lambda start: F.struct(
-                            start.alias("start"),
-                            k.alias("k"),
-                            F.array_join(F.slice("t", start + 1, k), " ").alias("key"),
-                        ),
-                    ),
-                )
-            )
-        ).alias("r"),
-    )
-    runs = runs.select("id", "pos", "r.start", "r.k", "r.key")
-    matches = runs.join(broadcast_if_small(phrases.select("key", "ner")), "key")
+    begun = tokens.select("id", "pos", F.posexplode("t").alias("start", "word")).join(phrases, "word").drop("word")
+    single = begun.where("k = 1")
+    longer = begun.where("k > 1").join(tokens, ["id", "pos"])
+    longer = longer.where(F.array_join(F.slice("t", F.col("start") + 1, F.col("k")), " ") == F.col("key")).drop("t")
+    matches = single.unionByName(longer)
     covered = matches.select(
         "id",
         "pos",

@@ -223,7 +223,7 @@ def frequent_phrases(lines: DataFrame, min_count: int = 10) -> DataFrame:
     occurrences left. The search stops at the first level with no frequent
     n-gram.
     """
-    from scriptorium.session import DEFAULT_BROADCAST_ROWS, cut_lineage
+    from scriptorium.session import cut_lineage
 
     if min_count < 1:
         raise ValueError("min_count must be at least 1")
@@ -236,11 +236,8 @@ def frequent_phrases(lines: DataFrame, min_count: int = 10) -> DataFrame:
             .where(F.col("count") >= min_count)
         )
 
-    def keep(occurrences: DataFrame, grams: DataFrame, rows: int) -> DataFrame:
-        wanted = grams.select("ngram")
-        if rows <= DEFAULT_BROADCAST_ROWS:
-            wanted = F.broadcast(wanted)
-        kept = occurrences.join(wanted, "ngram", "left_semi")
+    def keep(occurrences: DataFrame, grams: DataFrame) -> DataFrame:
+        kept = occurrences.join(grams.select("ngram"), "ngram", "left_semi")
         return cut_lineage(kept.repartition(*line_key))
 
     tokens = lines.select(*line_key, space_tokens(F.col("line")).alias("t"))
@@ -251,8 +248,6 @@ def frequent_phrases(lines: DataFrame, min_count: int = 10) -> DataFrame:
         return levels[0].select("ngram", F.col("n").cast("int").alias("n"), F.col("count").cast("bigint").alias("count"))
     # Level 2 straight from the lines: bigrams whose two words are frequent.
     wanted = words.select("ngram")
-    if rows <= DEFAULT_BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
     pairs = tokens.select(
         *line_key,
         F.posexplode(
@@ -274,7 +269,7 @@ def frequent_phrases(lines: DataFrame, min_count: int = 10) -> DataFrame:
         levels.append(grams.select("ngram", F.lit(2).alias("n"), "count"))
     n = 2
     while rows:
-        occurrences = keep(occurrences, grams, rows)
+        occurrences = keep(occurrences, grams)
         n += 1
         following = occurrences.select(
             *line_key,

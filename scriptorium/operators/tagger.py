@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from scriptorium.functions.text import LETTER_DIGIT_RUN, letter_digit_tokens
 from scriptorium.operators.entities import FINE_LOCATION_LABELS
-from scriptorium.session import broadcast_if_small, cut_lineage
+from scriptorium.session import cut_lineage
 
 LABELS = ["PERSON", "LOCATION", "ORGANIZATION", "O"]
 ENTITY_CLASSES = ["PERSON", "LOCATION", "ORGANIZATION"]
@@ -80,9 +80,8 @@ def _features(word: Column, p: Column, pp: Column, n: Column, nn: Column, pl: Co
 
 def _with_neighbour_labels(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``pl`` and ``nl``: the lexicon labels of the words before and after."""
-    small = broadcast_if_small(lexicon)
-    before = small.select(F.col("word").alias("p"), F.col("lex_ner").alias("pl"))
-    after = small.select(F.col("word").alias("n"), F.col("lex_ner").alias("nl"))
+    before = lexicon.select(F.col("word").alias("p"), F.col("lex_ner").alias("pl"))
+    after = lexicon.select(F.col("word").alias("n"), F.col("lex_ner").alias("nl"))
     return tokens.join(before, "p", "left").join(after, "n", "left")
 
 
@@ -205,7 +204,7 @@ def tag(
         raise ValueError("pool must be 'corpus' or 'case'")
     group = ["word"] if pool == "corpus" else ["id", "word"]
     tokens = sentence_tokens(sentences, text_col)
-    looked_up = tokens.join(broadcast_if_small(model.lexicon), "word", "left")
+    looked_up = tokens.join(model.lexicon, "word", "left")
     known = looked_up.where(F.col("lex_ner").isNotNull()).select(
         "id", "pos", "token_pos", "word", F.col("lex_ner").alias("ner")
     )
@@ -216,7 +215,7 @@ def tag(
             _features(F.col("word"), F.col("p"), F.col("pp"), F.col("n"), F.col("nn"), F.col("pl"), F.col("nl"))
         ).alias("feat"),
     )
-    matched = feats.join(broadcast_if_small(model.features), "feat")
+    matched = feats.join(model.features, "feat")
     evidence = matched.groupBy(*group).agg(*[F.sum(f"lp_{label}").alias(f"e_{label}") for label in LABELS])
     occurrences = unknown.groupBy(*group).agg(F.count(F.lit(1)).alias("k"))
     scored = occurrences.join(evidence, group, "left")

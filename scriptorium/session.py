@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder, lineage cuts and guarded broadcasts."""
+"""Session helpers: the shared work folder, table readers and lineage cuts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans
 # joins and partition counts at run time and splits skewed join partitions.
@@ -25,8 +24,7 @@ RECOMMENDED_CONF = {
     ),
 }
 
-# Largest dictionary or candidate table that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+SPREAD_SCANS = "spark.scriptorium.spreadScans"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,27 +60,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, key: str | None = None) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``.
 
-    With ``key``, a table that the scan would read in fewer tasks than the
-    cluster has cores is hash-partitioned on that key first (see
-    ``spread_if_narrow``).
+    With ``key`` and the session setting ``spark.scriptorium.spreadScans`` at
+    ``true``, the rows are hash-partitioned on that key over all cores first.
+    That helps where a table is one file with one row group, which a single
+    task would read and process alone. Leave it off for tables of many files:
+    there it only adds a shuffle.
     """
     table = spark.read.parquet(table_path(tables_dir, name))
-    return table if key is None else spread_if_narrow(table, key)
-
-
-def spread_if_narrow(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan gives fewer tasks than there are cores.
-
-    A Parquet file with one row group is read by one task, which would then do
-    all the per-row work of a job alone. Large tables arrive in many files and
-    row groups and are left as they are, so this never adds a shuffle at
-    scale. Hash partitioning on a key is deterministic, so a lost task
-    recomputes the same rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+    if key is None or spark.conf.get(SPREAD_SCANS, "false") != "true":
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism, key)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -98,12 +85,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows``.
-
-    Larger tables are returned as they are and joined with a shuffle.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

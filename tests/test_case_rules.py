@@ -202,3 +202,14 @@ def test_folder_of_any_names_and_encodings(spark, scratch):
             file.write(content)
     got = {r["file_name"]: r["name"] for r in cases.read_cases(read_case_files(spark, scratch)).collect()}
     assert got == {"_a.xml": "hidden", ".b": "dotted", "c d+%.txt": "Café", "bad.xml": None}
+
+
+def test_dictionary_tags_long_and_overlapping_phrases(spark):
+    long_phrase = " ".join(f"w{i}" for i in range(300))
+    sentences = spark.createDataFrame([("a", 0, f"New York, {long_phrase}"), ("a", 1, "new York City"), ("b", 0, "")], "id string, pos int, raw string")
+    phrases = [("New York", "LOCATION"), ("York City", "ORGANIZATION"), (long_phrase, "PERSON"), ("w5", "LOCATION")]
+    tags = entities.tag_with_gazetteer(sentences, spark.createDataFrame(phrases, "phrase string, ner string")).collect()
+    found = {(r.id, r.pos, r.token_pos): (r.word, r.ner) for r in tags}
+    assert len(found) == len(tags) == 304
+    assert found["a", 0, 1] == ("York", "LOCATION") and found["a", 0, 7] == ("w5", "PERSON")
+    assert found["a", 1, 1] == ("York", "ORGANIZATION")
