@@ -3,7 +3,8 @@
 A rule names a host and the beginning of a path; it fits the host and all its
 subdomains. URLs that a rule decides are the labelled examples from which
 gradient-boosted trees learn lexical signs of blocked URLs. The trees judge
-every URL that no rule fits.
+every URL that no rule fits. Rules say little about the rest of the web, so such
+a URL is blocked only if it scores above nearly all URLs that rules allow.
 """
 
 from __future__ import annotations
@@ -51,17 +52,21 @@ def fitting_rule(rules: list[Rule], host: Column, path: Column, value=lambda rul
 
 
 def lexical_features(url: str) -> list[float]:
-    """Length, depth, digit ratio, entropy of letters, parameters, hyphens and labels of a URL."""
+    """Length, depth, digit ratio, entropy of letters, parameters, hyphens and labels of a URL.
+
+    The host's last label is left out of length, ratio and entropy, which would give away the suffix.
+    """
     rest = url.partition("://")[2]
     address, _, query = rest.partition("?")
     host, _, path = address.partition("/")
-    size = max(1, len(url))
-    shares = np.array(list(Counter(url).values())) / size
+    seen = url[: len(url) - len(rest)] + host.rpartition(".")[0] + rest[len(host) :]
+    size = max(1, len(seen))
+    shares = np.array(list(Counter(seen).values())) / size
     return [
-        float(len(url)),
+        float(len(seen)),
         float(len([p for p in path.split("/") if p])),
-        len(re.findall(r"\d", url)) / size,
-        float(-(shares * np.log2(shares)).sum()) if url else 0.0,
+        len(re.findall(r"\d", seen)) / size,
+        float(-(shares * np.log2(shares)).sum()) if seen else 0.0,
         float(len([p for p in re.split("[&;]", query) if p])),
         float(host.count("-")),
         float(host.count(".")),
@@ -78,11 +83,12 @@ def judge(pages: DataFrame, rules: list[Rule], sample: int = 20_000, trees: int
 
     Takes ``page_id`` and ``url``; other columns are ignored. ``rule`` is the
     longest rule that fits, or null. ``verdict`` is ``allow`` or ``block``.
-    ``block_score`` is the trees' probability of a block. The trees learn from
-    up to ``sample`` URLs that rules decide, picked by hash. Suffix statistics
-    count all of them. A null URL or one without ``://`` has an empty host and
-    path. When rules decide no URL, or all alike, the trees can't learn: other
-    URLs then get that one verdict, or ``allow``. Repeated rows are judged each.
+    ``block_score`` is the trees' probability of a block, were both verdicts as
+    common. The trees learn from up to ``sample`` URLs that rules decide, picked
+    by hash. Suffix statistics count all of them. A null URL or one without
+    ``://`` has an empty host and path. When rules decide no URL, or all alike,
+    the trees can't learn: other URLs are then allowed, with a score of one
+    half. Repeated rows are judged each.
     """
 
     @F.pandas_udf("array<double>")
@@ -97,28 +103,45 @@ def judge(pages: DataFrame, rules: list[Rule], sample: int = 20_000, trees: int
     labelled = urls.where("ruled is not null")
 
     # One row per public suffix in the rules' reach; map-side sums make a hot host one row per task.
+    # Where all ruled URLs of a suffix have one verdict, it tells what the rules are for, not what the others are like.
     shares = urls.select("page_id", "url", "host", "path", "rule", "ruled")
+    n_blocked = F.sum(blocked.cast("int"))
     for i, suffix in enumerate(_suffixes(F.col("host"))):
         stats = labelled.groupBy(suffix.alias(f"suffix{i}")).agg(
-            ((F.sum(blocked.cast("int")) + 1) / (F.count("*") + 2)).alias(f"share{i}")
+            F.when((n_blocked > 0) & (n_blocked < F.count("*")), (n_blocked + 1) / (F.count("*") + 2)).alias(f"share{i}")
         )
         shares = shares.withColumn(f"suffix{i}", suffix).join(stats, f"suffix{i}", "left")
-    known = F.array(*[F.coalesce(f"share{i}", F.lit(0.5)) for i in range(2)])
-    data = shares.withColumn("features", array_to_vector(F.concat(lexical("url"), known)))
+    unknown = F.array(F.lit(0.5), F.lit(0.5))
+    known = F.array(F.coalesce("share0", F.lit(0.5)), F.coalesce("share1", "share0", F.lit(0.5)))
+    data = shares.withColumn("look", lexical("url")).withColumn("known", known)
+    features = array_to_vector(F.concat("look", "known")).alias("features")
 
     examples = (
         data.where("ruled is not null")
         .orderBy(F.xxhash64("url"), F.col("page_id"))
         .limit(sample)
-        .select("features", blocked.cast("double").alias("label"))
+        # Each example also stands without its suffix, so that an unknown suffix speaks for neither verdict.
+        .select(
+            "look",
+            F.explode(F.array_distinct(F.array("known", unknown))).alias("known"),
+            blocked.cast("double").alias("label"),
+            (F.crc32(F.col("url").cast("binary")) % 5 == 0).alias("held_out"),
+        )
+        .select(features, "label", "held_out", (F.col("known") == unknown).alias("bare"))
     ).cache()
-    classes = {r.label for r in examples.select("label").distinct().collect()}
-    if len(classes) == 2:
-        model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1).fit(examples)
-        scored = model.transform(data).withColumn("block_score", vector_to_array("probability")[1])
+    counts = {(r.bare, r.label): r["count"] for r in examples.where("not held_out").groupBy("bare", "label").count().collect()}
+    if len({label for _, label in counts}) == 2:
+        weight = F.coalesce(*[F.when((F.col("bare") == b) & (F.col("label") == y), 1000.0 / n) for (b, y), n in counts.items()])
+        trained = examples.where("not held_out").withColumn("weight", weight)
+        model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1, weightCol="weight").fit(trained)
+        probability = vector_to_array("probability")[1]
+        allowed = model.transform(examples.where("held_out and label = 0")).select(F.percentile(probability, F.lit(0.99)))
+        highest = allowed.first()[0]
+        limit = 1.0 if highest is None else max(0.5, highest)
+        scored = model.transform(data.select("*", features)).withColumn("block_score", probability)
     else:
-        scored = data.withColumn("block_score", F.lit(float(max(classes, default=0.0))))
+        limit = 0.5
+        scored = data.withColumn("block_score", F.lit(0.5))
     examples.unpersist()
-    learned = F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")
+    learned = F.when(F.col("block_score") > limit, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "block_score")
-

@@ -91,6 +91,23 @@ def test_rules_decide_urls_first(spark):
     assert rows[4] == ("example.org", "", None) and rows[5] == ("com", "", None)
 
 
+def test_ordinary_urls_outside_the_rules_stay_allowed(spark):
+    # Made-up URLs. On .net the rules only ever block, and what they block looks ordinary; .org has no rule.
+    rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "com", "/ads/"), url_filter.Rule("block", "net", "/es/")]
+    plain = [f"http://site{i % 7}.{{}}/{('en', 'de')[i % 2]}/{i}" for i in range(200)]
+    spam = [f"http://win-cash-now{i % 7}.{{}}/ads/{i}?a=1&b=2&c=3" for i in range(200)]
+    urls = [u.format("com") for u in plain + spam] + [f"http://site{i % 7}.net/es/{i}" for i in range(200)]
+    others = [u.format(suffix) for suffix in ("net", "org") for u in plain]
+    bad = [u.format("org") for u in spam]
+    pages = spark.createDataFrame(list(enumerate(urls + others + bad)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge(pages, rules).collect()}
+    found = [verdicts[i] for i in range(len(urls), len(verdicts))]
+    assert found[: len(others)].count("allow") >= 0.95 * len(others)
+    assert found[len(others) :].count("block") >= 0.95 * len(bad)
+    only_blocks = {r.rule: r.verdict for r in url_filter.judge(pages, rules[1:]).collect()}
+    assert only_blocks == {None: "allow", "com/ads/": "block", "net/es/": "block"}
+
+
 def test_snapshots_of_longer_chats_go(spark):
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", None), (3, 0, "user", "hi"), (3, 1, "assistant", None)]
     turns += [(4, 0, None, "hi"), (4, 0, None, "hi"), (None, 0, "user", "lost")]
