@@ -70,6 +70,24 @@ def test_toxicity_reads_spelling_and_context():
     assert max(model.score(None), model.score(""), model.score("a kind word")) < 0.5
 
 
+def test_each_misspelled_term_is_found():
+    # Made-up misspellings: swapped, missing, extra and wrong letters, endings, and two errors in long terms.
+    model = toxicity.ToxicityModel(["idiot", "stupid", "worthless", "scum"], np.array([-3.0, 6.0, 6.0, 0.0]))
+    wrong = "idoit idoits diiot idot odiot diot stupdi stuipdly stuupid wrothless worhtles wortlhesness worxhlesssly scmu"
+    assert {w: model.score(f"you are {w}") > 0.5 for w in wrong.split()} == dict.fromkeys(wrong.split(), True)
+    right = "studio student summer sculpture worth worthy a kind word"
+    assert {w for w in right.split() if model.score(w) > 0.5} == set()
+
+
+def test_documents_with_only_misspelled_terms_are_toxic(spark):
+    # Made-up documents; "crown" is a word of its own that looks like "clown".
+    bad, good = [f"{' '.join(words(i, 9))} you stupid idiot" for i in range(40)], [f"{' '.join(words(i, 9))} the crown" for i in range(40, 120)]
+    docs = documents(spark, good + bad)
+    labels = spark.createDataFrame([(i, int(i > 80)) for i in range(1, 121)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    assert model.score("some words and you stupdi idoit") > 0.5 > model.score("a crown")
+
+
 def test_learned_scores_of_odd_documents(spark):
     good, bad = [" ".join(words(i)) for i in range(60)], [" ".join(words(i)).upper() + "!!!" for i in range(30)]
     docs = documents(spark, [*good, *bad, None, ""])
