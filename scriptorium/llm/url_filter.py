@@ -84,8 +84,8 @@ def judge(pages: DataFrame, rules: list[Rule], sample: int = 20_000, trees: int
     Takes ``page_id`` and ``url``; other columns are ignored. ``rule`` is the
     longest rule that fits, or null. ``verdict`` is ``allow`` or ``block``.
     ``block_score`` is the trees' probability of a block, were both verdicts as
-    common. The trees learn from up to ``sample`` URLs that rules decide, picked
-    by hash. Suffix statistics count all of them. A null URL or one without
+    common. The trees learn from up to ``sample`` pages of each verdict that rules
+    decide, picked by a hash of ``page_id``. Suffix statistics count all of them. A null URL or one without
     ``://`` has an empty host and path. When rules decide no URL, or all alike,
     the trees can't learn: other URLs are then allowed, with a score of one
     half. Repeated rows are judged each.
@@ -116,16 +116,18 @@ def judge(pages: DataFrame, rules: list[Rule], sample: int = 20_000, trees: int
     data = shares.withColumn("look", lexical("url")).withColumn("known", known)
     features = array_to_vector(F.concat("look", "known")).alias("features")
 
+    # Picked by page, so that copies of one URL can't fill the sample, and each verdict by itself.
+    order = [F.xxhash64("page_id"), F.col("page_id"), F.col("url")]
+    picked = [data.where(F.col("ruled").isNotNull() & kind).orderBy(*order).limit(sample) for kind in (blocked, ~blocked)]
     examples = (
-        data.where("ruled is not null")
-        .orderBy(F.xxhash64("url"), F.col("page_id"))
-        .limit(sample)
+        picked[0]
+        .union(picked[1])
         # Each example also stands without its suffix, so that an unknown suffix speaks for neither verdict.
         .select(
             "look",
             F.explode(F.array_distinct(F.array("known", unknown))).alias("known"),
             blocked.cast("double").alias("label"),
-            (F.crc32(F.col("url").cast("binary")) % 5 == 0).alias("held_out"),
+            (F.crc32(F.coalesce(F.col("page_id").cast("string"), F.lit(""))) % 5 == 0).alias("held_out"),
         )
         .select(features, "label", "held_out", (F.col("known") == unknown).alias("bare"))
     ).cache()

@@ -126,6 +126,16 @@ def test_ordinary_urls_outside_the_rules_stay_allowed(spark):
     assert only_blocks == {None: "allow", "com/ads/": "block", "net/es/": "block"}
 
 
+def test_copies_of_one_url_do_not_fill_the_sample(spark):
+    # Made-up URLs; each verdict's examples are copies of one URL.
+    rules = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "com", "/ads/")]
+    plain, spam = "http://site.{}/en/1", "http://win-cash-now.{}/ads/1?a=1&b=2&c=3"
+    urls = [plain.format("com"), spam.format("com")] * 300 + [plain.format("org"), spam.format("org")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge(pages, rules, sample=100).collect()}
+    assert (verdicts[600], verdicts[601]) == ("allow", "block")
+
+
 def test_snapshots_of_longer_chats_go(spark):
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", None), (3, 0, "user", "hi"), (3, 1, "assistant", None)]
     turns += [(4, 0, None, "hi"), (4, 0, None, "hi"), (None, 0, "user", "lost")]
