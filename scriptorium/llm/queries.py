@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.llm import bpe, chat, hash_search, line_dedup, mixing, near_dup, quality, toxicity, tree_search, url_filter
-from scriptorium.llm.tables import in_training_fold
+from scriptorium.llm import bpe, chat, hash_search, importance, line_dedup, mixing, near_dup
+from scriptorium.llm import quality, quality_rules, toxicity, tree_search, url_filter, vector_codes
+from scriptorium.llm.tables import in_training_fold, written
 from scriptorium.session import read_table
 
 URL_RULES = [
@@ -102,3 +103,26 @@ def neighbours_by_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty highest integer products of every twentieth vector."""
     return tree_search.top_products(read_table(spark, tables_dir, "embeddings"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the current quality policy keeps, with the measurements and failure bits behind it."""
+    entries = written(quality_rules.ledger(read_table(spark, tables_dir, "documents")), "quality-ledger")
+    return entries.select(
+        "doc_id",
+        *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+        (quality_rules.breaks(quality_rules.BASE) != 0).alias("base_failed"),
+        (quality_rules.breaks(quality_rules.FULL) == 0).alias("kept"),
+        "failed",
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents, drawn at random by weight, whose words are most like those of the benchmark texts."""
+    docs, target = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return importance.resample(docs, target, percent=10, longest=1, seed=2024)
+
+
+def vector_codes_by_part(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of sixteen bytes for every vector, with what it loses."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.session import fresh_work_dir
@@ -23,6 +23,23 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with its rows numbered from 1 in ``order``, as column ``name``, without a sort in one task.
+
+    Rows are sorted in ranges and written with their range and their place in
+    it. The sizes of the ranges before complete the number.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order).select(F.struct(*df.columns).alias("row"), F.spark_partition_id().alias("part"), place.alias("place"))
+    ranges = written(sorted_rows, "numbered")
+    sizes = ranges.groupBy("part").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row for each range, so a broadcast is bounded.
+    starts = sizes.select(F.col("part").alias("range"), before.alias("before"))
+    found = ranges.join(F.broadcast(starts), F.col("part") == F.col("range"))
+    return found.select("row.*", (F.col("before") + F.col("place") + 1).alias(name))
+
+
 def in_training_fold(doc_id: str) -> Column:
     """Condition for rows whose labels may be learned from; the others are held out."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 != 0
