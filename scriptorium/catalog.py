@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.operators import cases, entities, logs, ngrams, search, tagger
+from scriptorium.operators import cases, entities, logs, ngrams, related, search, spelling, tagger
 from scriptorium.plans import case_job, log_job, ngram_job
-from scriptorium.session import fresh_work_dir, read_table
+from scriptorium.session import fresh_work_dir, read_table, written
 
 # The split date of the incremental jobs: files before it form the first run.
 UPDATE_SPLIT = dt.datetime(2026, 3, 1)
@@ -69,6 +69,10 @@ def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
     return ngrams.frequent_phrases(_lines(spark, tables), 10)
 
 
+def word_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    return ngrams.word_collocations(_lines(spark, tables))
+
+
 def approx_ngram_doc_count(spark: SparkSession, tables: str) -> DataFrame:
     return ngrams.approx_ngram_doc_count(_lines(spark, tables), 2)
 
@@ -169,6 +173,10 @@ def endpoint_payload_stats(spark: SparkSession, tables: str) -> DataFrame:
     return logs.endpoint_payload_stats(_log(spark, tables))
 
 
+def payload_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    return logs.payload_outliers(_log(spark, tables))
+
+
 def payload_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return logs.payload_quantiles(_log(spark, tables))
 
@@ -288,6 +296,12 @@ def entity_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     return entities.entity_cooccurrence(_annotated_records(spark, tables), 2)
 
 
+def related_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten cases most related to each case by the entities both name."""
+    named = _annotated_records(spark, tables).select("id", *entities.ENTITY_LABELS)
+    return related.related_cases(written(named, "named-entities"))
+
+
 def case_index_from_annotations(spark: SparkSession, tables: str) -> DataFrame:
     """The whole job with stored replies; writes records, JSON and postings."""
     return _annotated_index(spark, tables).records
@@ -349,6 +363,11 @@ def search_term_counts(spark: SparkSession, tables: str) -> DataFrame:
     return search.search_term_counts(_requests(spark, tables))
 
 
+def search_spelling(spark: SparkSession, tables: str) -> DataFrame:
+    """Spellings to suggest for search terms that no case contains."""
+    return spelling.suggest_spellings(_requests(spark, tables), case_postings(spark, tables))
+
+
 def case_search_ranked(spark: SparkSession, tables: str) -> DataFrame:
     return search.search_ranked(_requests(spark, tables), case_postings(spark, tables))
 

@@ -10,8 +10,12 @@ below 10^18 rows.
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 EXACT = "decimal(38,0)"
 COUNT_TYPE = "decimal(20,0)"
@@ -80,3 +84,24 @@ def finish_stats() -> list[Column]:
         floor_mean(n, s).alias("mean_bytes"),
         floor_variance(n, s, F.col("q_high"), F.col("q_low")).alias("variance"),
     ]
+
+
+@F.arrow_udf(DecimalType(38, 0))
+def _limit(deviations: pa.Array, n: pa.Array, s: pa.Array, q_high: pa.Array, q_low: pa.Array) -> pa.Array:
+    limits = []
+    for k, count, total, high, low in zip(*(c.to_pylist() for c in (deviations, n, s, q_high, q_low)), strict=True):
+        total, squares = int(total or 0), int(high or 0) * CUT + int(low or 0)
+        spread = math.isqrt(k * k * (count * squares - total * total))
+        limits.append((total + spread) // count if count else None)
+    return pa.array(limits, pa.decimal128(38, 0))
+
+
+def upper_limit(deviations: int, n: Column, s: Column, q_high: Column, q_low: Column) -> Column:
+    """The largest whole number that is no more than ``deviations`` standard deviations above the mean, exactly.
+
+    A value v lies above s/n + k*sqrt(n*Q - s*s)/n exactly if n*v - s exceeds
+    the whole part of k*sqrt(n*Q - s*s). That product has up to 80 digits, so
+    Python's integers hold it. It is one call for each row of statistics, not
+    for each value.
+    """
+    return _limit(F.lit(deviations), n, s, q_high, q_low)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.logline import first_field, last_field, log_fields, size_to_bytes
-from scriptorium.functions.stats import EXACT, finish_stats, partial_stat_aggs
+from scriptorium.functions.stats import EXACT, finish_stats, floor_mean, partial_stat_aggs, upper_limit
 
 STATS_COLUMNS = ["min_bytes", "max_bytes", "mean_bytes", "variance"]
 
@@ -208,3 +208,26 @@ def log_validation_summary(log: DataFrame, late_after: str = "1 hour") -> DataFr
         F.sum("late").cast("bigint").alias("late"),
         F.sum("missing_time").cast("bigint").alias("missing_time"),
     )
+
+
+def payload_outliers(log: DataFrame, deviations: int = 3, shares: int = 64) -> DataFrame:
+    """``log_id, log_file, line_no, base_url, bytes, mean_bytes`` of requests far larger than their base URL's others.
+
+    A request is an outlier if its size lies more than ``deviations``
+    population standard deviations above the mean of its base URL, compared
+    exactly. The comparison becomes one limit for each base URL, which joins
+    back to the requests. A hot base URL is split into ``shares`` of its rows,
+    so no task gets all of them. Repeated rows count and appear each.
+    """
+    stats = parsed_sizes(log).groupBy("base_url").agg(*partial_stat_aggs(F.col("bytes"))).where(F.col("n") > 0)
+    limits = stats.select(
+        F.col("base_url").alias("url"),
+        floor_mean(F.col("n"), F.col("s")).alias("mean_bytes"),
+        upper_limit(deviations, F.col("n"), F.col("s"), F.col("q_high"), F.col("q_low")).alias("limit"),
+        "max_bytes",
+    )
+    exceeded = limits.where(F.col("max_bytes") > F.col("limit"))
+    spread = exceeded.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<bigint>")))
+    rows = parsed_sizes(log, "log_id", "log_file", "line_no").withColumn("own", F.pmod(F.xxhash64("log_id", "line_no"), F.lit(shares)))
+    met = rows.join(spread, (F.col("base_url") == F.col("url")) & (F.col("own") == F.col("share")) & (F.col("bytes") > F.col("limit")))
+    return met.select("log_id", "log_file", "line_no", "base_url", "bytes", "mean_bytes")

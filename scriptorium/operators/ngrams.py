@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import ngram_array, space_tokens, split_lines
+from scriptorium.session import cut_lineage, written
 
 
 def _check_n(n: int) -> None:
@@ -208,6 +209,48 @@ def approx_top_ngrams(
     return counted.orderBy(F.col("est_count").desc(), F.col("ngram").asc()).limit(k)
 
 
+def word_pairs(lines: DataFrame) -> DataFrame:
+    """``first, second, count``: occurrences of each pair of neighbouring words; empty tokens are no words."""
+    following = F.greatest(F.size("tokens") - 1, F.lit(0))
+    pairs = F.zip_with(
+        F.slice("tokens", 1, following),
+        F.slice("tokens", 2, following),
+        lambda a, b: F.struct(a.alias("first"), b.alias("second")),
+    )
+    found = _tokenized(lines).select(F.explode(pairs).alias("p")).select("p.*").where("first != '' and second != ''")
+    return found.groupBy("first", "second").agg(F.count(F.lit(1)).alias("count"))
+
+
+def word_collocations(lines: DataFrame, min_count: int = 3, min_score: float = 10.83) -> DataFrame:
+    """``first, second, count, score`` of pairs that stand together more often than chance explains.
+
+    ``score`` is the log-likelihood ratio of the pair's contingency table:
+    both words, the first without the second, the second without the first,
+    and neither. 10.83 leaves a chance of 0.1 %. The corpus is read once; all
+    totals come from the stored pair counts, which hold one row for each
+    distinct pair.
+    """
+    pairs = written(word_pairs(lines), "word-pairs")
+    total = pairs.agg(F.sum("count")).first()[0] or 0
+    n = F.lit(float(total))
+    firsts = pairs.groupBy("first").agg(F.sum("count").cast("double").alias("with_first"))
+    seconds = pairs.groupBy("second").agg(F.sum("count").cast("double").alias("with_second"))
+    counted = pairs.where(F.col("count") >= min_count).join(firsts, "first").join(seconds, "second")
+
+    def part(seen: Column, row: Column, column: Column) -> Column:
+        return F.when(seen == 0, 0.0).otherwise(seen * F.log(seen * n / (row * column)))
+
+    a, row, column = F.col("count").cast("double"), F.col("with_first"), F.col("with_second")
+    score = 2 * (
+        part(a, row, column)
+        + part(row - a, row, n - column)
+        + part(column - a, n - row, column)
+        + part(n - row - column + a, n - row, n - column)
+    )
+    scored = counted.where(a * n > row * column).select("first", "second", "count", score.alias("score"))
+    return scored.where(F.col("score") >= min_score)
+
+
 def frequent_phrases(lines: DataFrame, min_count: int = 10) -> DataFrame:
     """``ngram, n, count`` for every n-gram of any length occurring ``min_count`` times.
 
@@ -223,8 +266,6 @@ def frequent_phrases(lines: DataFrame, min_count: int = 10) -> DataFrame:
     occurrences left. The search stops at the first level with no frequent
     n-gram.
     """
-    from scriptorium.session import cut_lineage
-
     if min_count < 1:
         raise ValueError("min_count must be at least 1")
     line_key = ["file_id", "line_no"]

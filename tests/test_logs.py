@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from scriptorium.operators import logs
 from scriptorium.plans import log_job
+from tests.conftest import assert_same_rows, plain_rows, spark_rows, tables_root
 
 
 def log(spark, lines):
@@ -104,3 +105,43 @@ def test_statistics_are_exact_for_every_64_bit_size(spark):
         n, s = len(values), sum(values)
         assert row["mean_bytes"] == s // n
         assert int(row["variance"]) == (n * sum(v * v for v in values) - s * s) // (n * n)
+
+
+def outliers(sizes):
+    """Row numbers whose size lies more than three deviations above the mean, in whole numbers."""
+    n, total = len(sizes), sum(sizes)
+    spread = n * sum(x * x for x in sizes) - total * total
+    return [i for i, x in enumerate(sizes) if n * x > total and (n * x - total) ** 2 > 9 * spread]
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        [7] * 50,
+        [1] * 9 + [2**40],  # ten rows can't hold an outlier
+        [1] * 10 + [2**40],
+        [0] * 8 + [9, 1, 3, 10, 30],
+        [-(2**63)] * 20 + [2**63 - 1],
+        [2**63 - 1] * 30 + [-(2**63)],
+        [2**63 - 2] * 300 + [2**63 - 1],
+    ],
+)
+def test_outliers_are_exact_for_every_64_bit_size(spark, sizes):
+    rows = spark.createDataFrame([(i, "f", i, f"http://a,/x,GET,{x}B") for i, x in enumerate(sizes)], "log_id long, log_file string, line_no long, line string")
+    found = logs.payload_outliers(rows).collect()
+    assert sorted(r.log_id for r in found) == outliers(sizes)
+    assert {r.mean_bytes for r in found} <= {sum(sizes) // len(sizes)}
+
+
+def test_outliers_of_a_whole_log(spark):
+    folder = tables_root() / "odd"
+    table = spark.read.parquet(str(folder / "request_log.parquet"))
+    by_url = {}
+    for row in logs.log_records(table).where("bytes is not null").collect():
+        by_url.setdefault(row.base_url, []).append(row)
+    expected = [
+        (rows[i].log_id, rows[i].log_file, rows[i].line_no, url, rows[i].bytes, sum(r.bytes for r in rows) // len(rows))
+        for url, rows in by_url.items()
+        for i in outliers([r.bytes for r in rows])
+    ]
+    assert_same_rows(spark_rows(logs.payload_outliers(table)), plain_rows(expected))
