@@ -9,18 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scriptorium.session import fresh_work_dir
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet under the shared work folder and read back.
-
-    The rows are computed once, later reads prune columns, and a lost
-    executor costs a re-read instead of a recomputation.
-    """
-    path = fresh_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from scriptorium.session import written as written
 
 
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
