@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.operators import cases, entities, logs, ngrams, related, search, spelling, tagger
-from scriptorium.plans import case_job, log_job, ngram_job
+from scriptorium.plans import case_job, log_job, ngram_job, postings_job
 from scriptorium.session import fresh_work_dir, read_table, written
 
 # The split date of the incremental jobs: files before it form the first run.
@@ -203,8 +203,14 @@ def _case_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "case_files", "file_id")
 
 
-def _winners(spark: SparkSession, tables: str) -> DataFrame:
-    return cases.winning_cases(cases.parse_case_files(_case_files(spark, tables)))
+def _winners(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    return cases.winning_cases(cases.parse_case_files(_case_files(spark, tables)), *columns)
+
+
+def _stored_sentences(spark: SparkSession, tables: str) -> DataFrame:
+    """Case sentences, written first so that steps which read them twice don't parse the files again."""
+    winners = _winners(spark, tables, "sentences_raw", "sentence_ids")
+    return written(cases.case_sentences(winners), "case-sentences")
 
 
 def _annotations(spark: SparkSession, tables: str) -> DataFrame:
@@ -224,20 +230,19 @@ def latest_case_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def case_header(spark: SparkSession, tables: str) -> DataFrame:
-    return cases.case_header(_winners(spark, tables))
+    return cases.case_header(_winners(spark, tables, "name", "url"))
 
 
 def case_catchphrase(spark: SparkSession, tables: str) -> DataFrame:
-    return cases.case_catchphrase(_winners(spark, tables))
+    return cases.case_catchphrase(_winners(spark, tables, "catchphrases"))
 
 
 def case_sentences(spark: SparkSession, tables: str) -> DataFrame:
-    return cases.case_sentences(_winners(spark, tables))
+    return cases.case_sentences(_winners(spark, tables, "sentences_raw", "sentence_ids"))
 
 
 def gazetteer_tags(spark: SparkSession, tables: str) -> DataFrame:
-    sentences = cases.case_sentences(_winners(spark, tables))
-    return entities.tag_with_gazetteer(sentences, read_table(spark, tables, "gazetteer"))
+    return entities.tag_with_gazetteer(_stored_sentences(spark, tables), read_table(spark, tables, "gazetteer"))
 
 
 def _reply_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -257,22 +262,15 @@ def annotation_label_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def entity_sets(spark: SparkSession, tables: str) -> DataFrame:
-    return entities.entity_sets_from_annotations(
-        _winners(spark, tables), _reply_tokens(spark, tables)
-    )
+    return entities.entity_sets_from_annotations(_winners(spark, tables, "file_id"), _reply_tokens(spark, tables))
 
 
 def entity_sets_label_map(spark: SparkSession, tables: str) -> DataFrame:
     return entities.entity_sets_from_annotations(
-        _winners(spark, tables), _reply_tokens(spark, tables), entities.location_label_map()
+        _winners(spark, tables, "file_id"), _reply_tokens(spark, tables), entities.location_label_map()
     )
 
 
-def _annotated_records(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = cases.parse_case_files(_case_files(spark, tables))
-    return case_job.build_case_records(parsed, annotations=_annotations(spark, tables))
-
-
 def _annotated_index(spark: SparkSession, tables: str) -> case_job.CaseIndexOutput:
     return case_job.run_case_index(
         spark,
@@ -289,17 +287,16 @@ def case_json(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def entity_frequency(spark: SparkSession, tables: str) -> DataFrame:
-    return entities.entity_frequency(_annotated_records(spark, tables))
+    return entities.entity_frequency(written(entity_sets(spark, tables), "entity-sets"))
 
 
 def entity_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
-    return entities.entity_cooccurrence(_annotated_records(spark, tables), 2)
+    return entities.entity_cooccurrence(written(entity_sets(spark, tables), "entity-sets"), 2)
 
 
 def related_cases(spark: SparkSession, tables: str) -> DataFrame:
     """The ten cases most related to each case by the entities both name."""
-    named = _annotated_records(spark, tables).select("id", *entities.ENTITY_LABELS)
-    return related.related_cases(written(named, "named-entities"))
+    return related.related_cases(written(entity_sets(spark, tables), "entity-sets"))
 
 
 def case_index_from_annotations(spark: SparkSession, tables: str) -> DataFrame:
@@ -318,21 +315,34 @@ def case_index(spark: SparkSession, tables: str) -> DataFrame:
     return out.records
 
 
+def _first_and_update(spark: SparkSession, tables: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Records of the files modified before the split, and of the later ones; each file is parsed once."""
+    cases.parse_case_files(_case_files(spark, tables)).write.parquet(f"{work}/parsed")
+    parsed = spark.read.parquet(f"{work}/parsed")
+    annotations = _annotations(spark, tables)
+    early = F.col("modified_at") < F.lit(UPDATE_SPLIT)
+    first = case_job.build_case_records(parsed.where(early), annotations=annotations)
+    update = case_job.build_case_records(parsed.where(~early), annotations=annotations)
+    return case_job.write_records(first, f"{work}/records-1"), case_job.write_records(update, f"{work}/update")
+
+
 def case_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Index files modified before the split, then upsert the later files as one batch."""
-    files = _case_files(spark, tables)
-    annotations = _annotations(spark, tables)
     work = fresh_work_dir(spark, "case-upsert")
-    before = files.where(F.col("modified_at") < F.lit(UPDATE_SPLIT))
-    after = files.where(F.col("modified_at") >= F.lit(UPDATE_SPLIT))
-    first = case_job.build_case_records(cases.parse_case_files(before), annotations=annotations)
-    case_job.write_records(first, f"{work}/records-1")
-    batch = case_job.build_case_records(cases.parse_case_files(after), annotations=annotations)
+    _, update = _first_and_update(spark, tables, work)
     return case_job.apply_case_updates(
-        spark, f"{work}/records-1", batch, f"{work}/records-2", f"{work}/postings-2"
+        spark, f"{work}/records-1", update, f"{work}/records-2", f"{work}/postings-2"
     )
 
 
+def case_postings_merge(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the postings of files modified before the split, then merge in those of the later files."""
+    work = fresh_work_dir(spark, "case-postings")
+    for run, records in enumerate(_first_and_update(spark, tables, work)):
+        postings_job.add_postings(records, f"{work}/postings", run)
+    return postings_job.current_postings(spark, f"{work}/postings")
+
+
 def case_postings(spark: SparkSession, tables: str) -> DataFrame:
     """Postings the case job builds from the record snapshot it has just written."""
     return _annotated_index(spark, tables).postings
@@ -373,11 +383,11 @@ def case_search_ranked(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def case_sentence_ngrams(spark: SparkSession, tables: str) -> DataFrame:
-    return ngrams.ngram_index(cases.sentence_lines(_winners(spark, tables)), 2, 5)
+    return ngrams.ngram_index(cases.sentence_lines(_winners(spark, tables, "sentences_raw")), 2, 5)
 
 
 def catchphrase_frequency(spark: SparkSession, tables: str) -> DataFrame:
-    return cases.catchphrase_frequency(_winners(spark, tables))
+    return cases.catchphrase_frequency(_winners(spark, tables, "catchphrases"))
 
 
 # ---------------------------------------------------------------- learned tagger
@@ -399,7 +409,7 @@ def _learned_tagging(spark: SparkSession, tables: str) -> tuple[DataFrame, DataF
     Writes the tags and the per-label scores to a new work folder and returns
     both as read back.
     """
-    winners = _winners(spark, tables)
+    winners = written(_winners(spark, tables, "file_id", "sentences_raw", "sentence_ids"), "case-winners")
     sentences = cases.case_sentences(winners)
     model = _trained_tagger(spark, tables)
     work = fresh_work_dir(spark, "learned-tagger")

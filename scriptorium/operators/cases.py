@@ -78,27 +78,30 @@ def _winner_order_columns() -> list[Column]:
     return [F.col("modified_at"), F.col("file_name"), F.col("file_id")]
 
 
-def winning_cases(parsed: DataFrame) -> DataFrame:
+def winning_cases(parsed: DataFrame, *columns: str) -> DataFrame:
     """The winning well-formed version of every case, with ``versions``.
 
+    Only the ``columns`` named travel with it, or all if none are, so a caller
+    that needs short columns moves no sentences.
+
     A grouped ``max_by`` over the winner key, which Spark aggregates partially
     on the map side: a case id holding a large share of all files still sends
     one candidate per task through the shuffle. Well-formed files sort first
     in the key instead of being filtered out before the aggregation, so no
     filter is pushed down to parse the XML a second time.
     """
-    columns = [c for c in parsed.columns if c != "id"]
+    carried = columns or [c for c in parsed.columns if c != "id"]
     key = F.struct(F.col("well_formed"), *_winner_order_columns())
     best = parsed.groupBy("id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), key).alias("w"),
+        F.max_by(F.struct(*carried), key).alias("w"),
         F.count_if(F.col("well_formed")).cast("int").alias("versions"),
     )
-    return best.where(F.col("w.well_formed")).select("id", "w.*", "versions")
+    return best.where(F.col("versions") > 0).select("id", "w.*", "versions")
 
 
 def latest_case_files(files: DataFrame) -> DataFrame:
     """``id, file_id, file_name, versions``: the winning file of every case."""
-    return winning_cases(parse_case_files(files)).select("id", "file_id", "file_name", "versions")
+    return winning_cases(parse_case_files(files), "file_id", "file_name")
 
 
 def case_header(winners: DataFrame) -> DataFrame:

@@ -28,8 +28,10 @@ def parse_replies(annotations: DataFrame, reply_col: str = "reply") -> DataFrame
     """Add ``parsed`` (the reply struct) and ``valid_reply`` (whether it is JSON) to stored replies."""
     framed = F.concat(F.lit('{"reply":'), F.col(reply_col), F.lit(',"whole":true}'))
     read = annotations.withColumn("_read", F.from_json(framed, REPLY_SCHEMA, _JSON_OPTIONS))
+    # Text that adds fields of its own behind the reply isn't one JSON value.
+    alone = F.json_object_keys(framed) == F.array(F.lit("reply"), F.lit("whole"))
     return read.withColumns(
-        {"parsed": F.col("_read.reply"), "valid_reply": F.coalesce("_read.whole", F.lit(False))}
+        {"parsed": F.col("_read.reply"), "valid_reply": F.coalesce(F.col("_read.whole") & alone, F.lit(False))}
     ).drop("_read")
 
 

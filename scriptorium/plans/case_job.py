@@ -135,7 +135,9 @@ def apply_case_updates(
     """Upsert ``updates`` into the record snapshot, writing a new snapshot and its postings.
 
     The snapshot being read is never overwritten. Postings are rebuilt from
-    the new snapshot, so terms of replaced records stop matching.
+    the new snapshot, so terms of replaced records stop matching;
+    ``postings_job`` updates them without a rebuild. ``updates`` is read twice,
+    so it should be a stored table.
     """
     if new_snapshot_path.rstrip("/") == snapshot_path.rstrip("/"):
         raise ValueError("write the upserted records to a new snapshot path")

@@ -10,7 +10,7 @@ import pytest
 
 from scriptorium.functions.xmltext import decode_xml
 from scriptorium.operators import cases, entities, search
-from scriptorium.plans import case_job
+from scriptorium.plans import case_job, postings_job
 from scriptorium.sources.files import read_case_files
 
 T0 = dt.datetime(2026, 1, 1)
@@ -184,10 +184,12 @@ def test_files_are_decoded_as_they_declare(content, text):
 
 def test_only_whole_json_replies_count(spark):
     reply = '{"sentences":[{"tokens":[{"word":"Ada","ner":"PERSON"}]}]}'
-    replies = [reply, f"{reply} x", f"{reply},{reply}", f"{reply}]", f"{reply}" + "}", reply[:-1], reply.replace('"', "'"), "", None, "5", "null"]
+    replies = [reply, f"{reply} x", f"{reply},{reply}", f"{reply}]", f"{reply}" + "}", reply[:-1], reply.replace('"', "'"), "", None]
+    # Made-up replies that add fields to whatever they are put into.
+    replies += [f'{reply},"x":1', f'{reply},"reply":{reply}', "5", "null"]
     frame = spark.createDataFrame([(i, i, 0, r) for i, r in enumerate(replies)], "annotation_id bigint, file_id bigint, sentence_id bigint, reply string")
     assert [r["annotation_id"] for r in entities.annotation_tokens(frame).collect()] == [0]
-    assert {r["annotation_id"] for r in entities.invalid_replies(frame).collect()} == set(range(1, 9))
+    assert {r["annotation_id"] for r in entities.invalid_replies(frame).collect()} == set(range(1, 11))
 
 
 def test_folder_of_any_names_and_encodings(spark, scratch):
@@ -213,3 +215,21 @@ def test_dictionary_tags_long_and_overlapping_phrases(spark):
     assert len(found) == len(tags) == 304
     assert found["a", 0, 1] == ("York", "LOCATION") and found["a", 0, 7] == ("w5", "PERSON")
     assert found["a", 1, 1] == ("York", "ORGANIZATION")
+
+
+def test_merged_postings_follow_the_newest_record(spark, scratch):
+    schema = "id string, name string, url string, catchphrase string, sentence array<string>, person array<string>, location array<string>, organization array<string>"
+    first = spark.createDataFrame([("a", "old words", "", "", ["kept"], [], [], []), ("b", "b", "", "", [], [], [], [])], schema)
+    update = spark.createDataFrame([("a", "new words words", "", "", [], [], [], []), ("c", "!", "", "", [], [], [], [])], schema)
+
+    def stored(path):
+        return {(r.field, r.term, r.id, r.tf) for r in postings_job.current_postings(spark, path).collect() if r.field != "id"}
+
+    path, compacted = os.path.join(scratch, "postings"), os.path.join(scratch, "compacted")
+    postings_job.add_postings(first, path, 0)
+    assert stored(path) == {("name", "old", "a", 1), ("name", "words", "a", 1), ("sentence", "kept", "a", 1), ("name", "b", "b", 1)}
+    for run in (1, 1, 2):  # once more as a replay, then as another batch
+        postings_job.add_postings(update, path, run)
+        assert stored(path) == {("name", "new", "a", 1), ("name", "words", "a", 2), ("name", "b", "b", 1)}
+    postings_job.compact_postings(spark, path, compacted)
+    assert stored(compacted) == stored(path)

@@ -88,6 +88,11 @@ def test_case_upsert_equals_full_index(spark, scale):
     check(spark, catalog.case_upsert, oracle.records_from_annotations, scale)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_merged_postings_equal_a_rebuild(spark, scale):
+    check(spark, catalog.case_postings_merge, lambda folder: oracle.postings(oracle.records_from_annotations(folder)), scale)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_gazetteer_tags(spark, scale):
     check(spark, catalog.gazetteer_tags, oracle.gazetteer_tags, scale)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from scriptorium.operators import ngrams
 from scriptorium.plans import ngram_job
+from scriptorium.sources.files import read_corpus_lines, read_ordered_lines
 
 
 def corpus(spark, files):
@@ -131,3 +132,30 @@ def test_frequent_phrases_match_brute_force(spark):
     expected = {k: v for k, v in expected.items() if v >= 6}
     got = ngrams.frequent_phrases(ngrams.corpus_lines(corpus(spark, files)), 6).collect()
     assert {(r["ngram"], r["n"]): r["count"] for r in got} == expected
+
+
+def test_folders_of_any_name_and_depth_are_read(spark, scratch):
+    texts = {"a.txt": "top", "_x/b.txt": "hidden folder", "_x/c/.d/e f%+.txt": "deeper", "g/.h/i.txt": "dotted", "g/_j.txt": "no", ".k": "no"}
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(f"{text}\n")
+    found = {(r.doc, r.line) for r in read_corpus_lines(spark, scratch).collect()}
+    assert found == {(os.path.basename(name), text) for name, text in texts.items() if text != "no"}
+
+
+def test_written_lines_are_read_in_order(spark, scratch):
+    words = [f"{i:05}" for i in range(3000)]
+    index = spark.createDataFrame([(w, 1, ["d"]) for w in words[::-1]], "ngram string, count long, docs array<string>").repartition(7)
+    for parts, block in (("5", "200"), ("1", "128m")):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            ngram_job.write_ngram_index(index, f"{scratch}/{parts}")
+            rows = sorted(read_ordered_lines(spark, f"{scratch}/{parts}").collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        assert [tuple(r) for r in rows] == [(i, f"{w}\t1  d") for i, w in enumerate(words, 1)]
