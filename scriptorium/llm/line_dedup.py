@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.session import cut_lineage
+from scriptorium.session import checkpoint_root, written
 
 WHITE = b" \t\n\x0b\x0c\r"
 OCCURRENCE = "hi long, lo long, doc_id long, pos int"
@@ -97,11 +97,13 @@ def dropped_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5) -> D
     """
     spark = docs.sparkSession
     order = [F.col("hi"), F.col("lo"), F.col("doc_id").desc()]
-    lines = docs.select("doc_id", "text").mapInArrow(line_occurrences(min_length), OCCURRENCE)
+    # Finding the ranges reads a sample first, so the hashes are written before.
+    lines = written(docs.select("doc_id", "text").mapInArrow(line_occurrences(min_length), OCCURRENCE), "line-hashes")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Checkpointing keeps the partitions as they were sorted, so borders found
-    # in one pass hold in the next.
-    ranged = cut_lineage(lines.repartitionByRange(parts, *order).sortWithinPartitions(*order, "pos"))
+    # in one pass hold in the next. Nothing is cached.
+    checkpoint_root(spark)
+    ranged = lines.repartitionByRange(parts, *order).sortWithinPartitions(*order, "pos").checkpoint()
 
     # Two rows per partition at most reach Spark's driver.
     totals: dict[tuple[int, int], tuple[int, int]] = {}
