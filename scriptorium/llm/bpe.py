@@ -67,9 +67,12 @@ class PairIndexEncoder:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols, or ``NONE``."""
-        wanted = left.astype(np.int64) * self.width + right
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[at] == wanted, self.by_key[at], NONE)
+        found = np.empty(len(left), np.int32)
+        for part in (slice(at, at + 100_000) for at in range(0, len(left), 100_000)):
+            wanted = left[part].astype(np.int64) * self.width + right[part]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            found[part] = np.where(self.keys[at] == wanted, self.by_key[at], NONE)
+        return found
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces one after another, and the number of ids of each."""
@@ -192,13 +195,14 @@ def stretches(texts: list[str | None], size: int) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, stretch: int = 4_000_000, max_words: int = 100_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False, stretch: int = 2_000_000, max_words: int = 50_000) -> DataFrame:
     """``doc_id, ids`` of every document; ``ids`` are little-endian unsigned 32-bit integers.
 
-    Whole texts are encoded; a null or empty text has no ids. Other columns
-    are ignored, repeated rows are encoded each, a null ``doc_id`` stays null.
-    ``stretch`` bounds the characters whose distinct words are encoded
-    together, ``max_words`` the words remembered between stretches.
+    With ``decoded``, the text that the ids stand for follows, made in the same
+    task. Whole texts are encoded; a null or empty text has no ids. Other
+    columns are ignored, repeated rows are encoded each, a null ``doc_id``
+    stays null. ``stretch`` bounds the characters whose distinct words are
+    encoded together, ``max_words`` the words remembered between stretches.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer_path))
 
@@ -207,13 +211,16 @@ def encode(docs: DataFrame, tokenizer_path: str, stretch: int = 4_000_000, max_w
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in stretches(texts, stretch):
+                ids = list(encode_texts(encoder.value, texts[part], known))
                 if len(known) > max_words:
                     known.clear()
-                ids = list(encode_texts(encoder.value, texts[part], known))
-                keys = batch.column("doc_id").slice(part.start, part.stop - part.start)
-                yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                columns = {"doc_id": batch.column("doc_id").slice(part.start, part.stop - part.start), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array((encoder.value.decode(np.frombuffer(x, "<u4")) for x in ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"
+    return docs.select("doc_id", "text").mapInArrow(run, schema + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

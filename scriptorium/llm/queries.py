@@ -52,8 +52,7 @@ def domain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens and digests of ids and round-trip text of every document."""
-    coded = bpe.encode(read_table(spark, tables_dir, "documents"), word_bpe_path())
-    return digests(bpe.decode(coded, word_bpe_path()))
+    return digests(bpe.encode(read_table(spark, tables_dir, "documents"), word_bpe_path(), decoded=True))
 
 
 def digests(decoded: DataFrame, *more: str) -> DataFrame:
