@@ -23,8 +23,10 @@ from scriptorium.llm.tables import whole_runs, written
 
 SKETCH = 128  # minwise tokens per set, of two bytes each
 TREES = 8  # their roots take one token each, of four bytes
-BRANCHES = 2
+PATHS = 2  # independent ways on from a root with many members
+SPANS = (1, 7)  # further tokens that such a way takes: most end after the first
 NODE = 64  # members that are compared exhaustively
+CLOSE = 0.85  # share of a node's members that go on together if they are close copies
 BLOCK = 256  # members of a large node that meet as many unconnected ones at a time
 # A pair at the threshold falls four standard errors short of its similarity less than once in 10,000.
 MARGIN = 4 * np.sqrt(0.16 / SKETCH)
@@ -210,8 +212,8 @@ def connected(members: DataFrame, data: DataFrame, link: Callable) -> DataFrame:
     ``members`` has ``node`` and ``id``; ``data`` has ``id`` and the ``data``
     to compare. A node of up to ``NODE`` members is one cell. A larger one is
     dealt over several cells that share one member, the anchor. Members that
-    no link in any node connects to the anchor are then compared with the
-    whole node, in blocks, so that no link is lost.
+    their cell doesn't connect to the anchor are then compared with the whole
+    node, in blocks, so that no link is lost.
     """
     nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("least"))
     nodes = nodes.where("n > 1").select("node", "n", F.ceil(F.col("n") / NODE).alias("cells"), F.col("least.id").alias("anchor"))
@@ -219,21 +221,18 @@ def connected(members: DataFrame, data: DataFrame, link: Callable) -> DataFrame:
     rest = placed.where("id != anchor").select("*", _share("cells").alias("k"), F.lit(1).alias("place"))
     anchors = placed.where("id = anchor").select("*", _every("cells").alias("k"), F.lit(0).alias("place"))
     dealt = rest.unionByName(anchors).select(F.xxhash64("node", "k").alias("cell"), "node", "place", "id")
-    found = components(_links(_linked(dealt, data, link)))
-
-    large = written(nodes.where("cells > 1"), "near-dup-large-nodes")
-    if large.isEmpty():
-        return found
-    mains = large.join(found.select(F.col("id").alias("anchor"), F.col("component").alias("main")), "anchor", "left")
-    placed = members.join(mains, "node").join(found, "id", "left")
-    apart = F.coalesce("component", "id") != F.coalesce("main", "anchor")
-    astray = written(placed.where(apart).select("node", "id", F.ceil(F.col("n") / BLOCK).alias("parts")), "near-dup-astray")
+    first = written(_linked(dealt, data, link), "near-dup-links")
+
+    large = nodes.where("cells > 1").select("node", "n", "anchor")
+    astray = first.join(large, "node").where("linked != anchor").select("node", "id", F.ceil(F.col("n") / BLOCK).alias("parts"))
+    astray = written(astray, "near-dup-astray")
+    if astray.isEmpty():
+        return components(_links(first))
     blocks = astray.groupBy("node", "parts").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     asked = astray.join(blocks.drop("parts"), "node").select("node", "id", _every("parts").alias("k"), _share("blocks").alias("m"), F.lit(0).alias("place"))
     answering = members.join(blocks, "node").select("node", "id", _share("parts").alias("k"), _every("blocks").alias("m"), F.lit(1).alias("place"))
     again = asked.unionByName(answering).select(F.xxhash64("node", "k", "m").alias("cell"), "node", "place", "id")
-    known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return components(known.unionByName(_links(_linked(again, data, link))))
+    return components(_links(first).unionByName(_links(_linked(again, data, link))))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -246,54 +245,73 @@ def components(links: DataFrame) -> DataFrame:
     def least(edges: DataFrame) -> DataFrame:
         return edges.groupBy("a").agg(F.min("b").alias("m"))
 
+    def pairs(*ends: tuple[str, str]) -> Column:
+        return F.explode(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ends])).alias("e")
+
     edges = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    seen = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        up = both.join(least(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-        to = up.join(least(up), "a")
-        down = to.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(to.select("a", F.col("m").alias("b")))
+    while not _stars(edges):
+        both = edges.select(pairs(("a", "b"), ("b", "a"))).select("e.*")
+        up = both.join(least(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        down = up.join(least(up), "a").select(pairs(("b", "m"), ("a", "m"))).select("e.*").where("a != b")
         edges = written(down.distinct(), "components")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == seen:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        seen = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether each id has one link, to an id that has none: then the latter is its component."""
+    ends = edges.select(F.explode(F.array(F.struct("a", F.lit(1).alias("links")), F.struct(F.col("b").alias("a"), F.lit(0).alias("links")))).alias("e"))
+    found = ends.groupBy("e.a").agg(F.sum("e.links").alias("links"), F.min("e.links").alias("least"))
+    return found.where("links > 1 or links > least").isEmpty()
+
+
+def _next_node(node: Column) -> Column:
+    """The node that a set reaches from ``node``, by the minwise token which that node looks at."""
+    place = (TREES + F.pmod(node, F.lit(SKETCH - TREES))).cast("int")
+    return F.xxhash64(node, F.substring("data", place * 2 + 1, F.lit(2)))
+
+
+def _followed(members: DataFrame, sketches: DataFrame, span: int) -> DataFrame:
+    """``id, node, n, ended``: where the ways from large nodes end within ``span`` tokens, or how far they come.
+
+    ``members`` has ``id``, ``node`` and its size ``n``. A set's way depends on
+    its sketch alone, so all nodes of the span are found and counted at once.
+    """
+    way = F.aggregate(
+        F.sequence(F.lit(1), F.lit(span)), F.array("node"), lambda found, _: F.concat(found, F.array(_next_node(F.element_at(found, -1))))
+    )
+    steps = members.join(sketches, "id").select("id", F.col("node").alias("start"), F.col("n").alias("first"), F.posexplode(F.slice(way, 2, span)).alias("at", "node"))
+    counted = steps.join(steps.groupBy("node").agg(F.count("*").alias("n")), "node")
+    ways = counted.groupBy("id", "start", "first").agg(F.sort_array(F.collect_list(F.struct("at", "node", "n"))).alias("steps"))
 
+    def ends(step: Column) -> Column:
+        before = F.when(step["at"] == 0, F.col("first")).otherwise(F.get("steps", step["at"] - 1)["n"])
+        return (step["n"] <= NODE) | (step["n"] >= CLOSE * before)
 
-def _path(place: Column, *seed: Column) -> Column:
-    """The node that a set reaches by its minwise token number ``place``."""
-    return F.xxhash64(*seed, F.substring("data", place * 2 + 1, F.lit(2)))
+    ended = F.get(F.filter("steps", ends), F.lit(0))
+    found = ways.select("id", ended.isNotNull().alias("ended"), F.coalesce(ended, F.element_at("steps", -1)).alias("last"))
+    return found.where("last.n > 1").select("id", "last.node", "last.n", "ended")
 
 
-def candidate_nodes(classes: DataFrame, depth: int = 6) -> tuple[DataFrame, DataFrame]:
+def candidate_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``node, id`` of all nodes with two or more members at which branching ends, and the sketches of their members.
 
-    ``classes`` has ``id`` and the sketch as ``data``.
+    ``classes`` has ``id`` and the sketch as ``data``. A way ends where few
+    members are left, or where nearly all go on together: these are close
+    copies, which further tokens won't part.
     """
-    roots = [_path(F.lit(t), F.lit(t), F.substring("data", 2 * (SKETCH + t) + 1, 2)) for t in range(TREES)]
-    level = classes.select("id", F.explode(F.array(*roots)).alias("node"), F.lit(0).cast("long").alias("before"))
-    ended = []
-    for d in range(depth):
-        sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        met = written(level.join(sizes, "node"), "near-dup-nodes")
-        # A node that keeps much of its parent's members holds close copies. Further tokens
-        # won't part them, and branching on would multiply its members.
-        done = (F.col("n") <= NODE) | (F.col("n") >= 0.3 * F.col("before")) & (F.col("before") > 0) | F.lit(d == depth - 1)
-        ended.append(met.where(done).select("node", "id"))
-        growing = met.where(~done)
-        if d == 0:  # most classes are alone at every root and aren't looked at again
-            classes = written(likely(classes, "id", met.select("id")), "near-dup-met")
-        if growing.isEmpty():
-            break
-        children = []
-        for j in range(BRANCHES):
-            place = (TREES + F.pmod(F.xxhash64("node", F.lit(j)), F.lit(SKETCH - TREES))).cast("int")
-            children.append(_path(place, F.col("node"), F.lit(j)))
-        level = growing.join(classes, "id").select("id", F.explode(F.array(*children)).alias("node"), F.col("n").alias("before"))
-    out = ended[0]
-    for nodes in ended[1:]:
-        out = out.unionByName(nodes)
-    return out, classes
+    roots = [F.xxhash64(F.lit(t), F.substring("data", 2 * t + 1, 2), F.substring("data", 2 * (SKETCH + t) + 1, 2)) for t in range(TREES)]
+    level = classes.select("id", F.explode(F.array(*roots)).alias("node"))
+    sizes = level.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    met = written(level.join(sizes, "node").select("id", "node", "n", (F.col("n") <= NODE).alias("ended")), "near-dup-nodes")
+    # Most classes are alone at every root and aren't looked at again.
+    classes = written(likely(classes, "id", met.select("id")), "near-dup-met")
+
+    starts = F.explode(F.array(*[F.xxhash64("node", F.lit(path)) for path in range(PATHS)]))
+    ended, growing = met.where("ended"), met.where("not ended").select("id", "n", starts.alias("node"))
+    for span in SPANS:
+        followed = written(_followed(growing, classes, span), "near-dup-nodes")
+        ended, growing = ended.unionByName(followed.where("ended")), followed.where("not ended")
+    return ended.unionByName(growing).select("node", "id"), classes
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
