@@ -87,10 +87,16 @@ def fit_rates(
     ``members`` has ``tokens`` and ``posterior``. ``targets`` are shares that
     are scaled to sum to 1. The mix holds ``budget`` expected tokens; without
     one it holds as many as the corpus, or, with ``anchor``, as many as keep
-    the tokens of that domain as they are.
+    the tokens of that domain as they are. Documents that more likely than not
+    belong to the anchor domain have a rate of 1; the others make up the mix.
     """
     k = len(targets)
     p = [F.col("posterior")[d] for d in range(k)]
+
+    def allowed(rate: Column) -> Column:
+        rate = F.greatest(rate, F.lit(0.0))
+        return rate if anchor is None else F.when(p[anchor] > 0.5, 1.0).otherwise(rate)
+
     groups = written(members.groupBy("posterior").agg(F.sum("tokens").cast("double").alias("tokens")), "mixing-groups")
 
     def sums(columns: list[Column]) -> list[float]:
@@ -104,13 +110,13 @@ def fit_rates(
         budget = sum(masses) if anchor is None else masses[anchor] * sum(targets) / targets[anchor]
     wanted = [budget * t / sum(targets) for t in targets]
     # Starting from the plain ratio of target to mass leaves the steps only what soft membership shifts.
-    rate = sum((x * (w / m) for x, w, m in zip(p, wanted, masses, strict=True) if m), F.lit(0.0))
+    rate = allowed(sum((x * (w / m) for x, w, m in zip(p, wanted, masses, strict=True) if m), F.lit(0.0)))
     for _ in range(steps):
         gaps = [s - w for s, w in zip(sums([rate * x for x in p]), wanted, strict=True)]
         if max(map(abs, gaps)) <= 1e-6 * budget:
             break
         slopes = [g / c if c else 0.0 for g, c in zip(gaps, curvature, strict=True)]
-        rate = F.greatest(rate - sum((x * (0.7 * s) for x, s in zip(p, slopes, strict=True)), F.lit(0.0)), F.lit(0.0))
+        rate = allowed(rate - sum((x * (0.7 * s) for x, s in zip(p, slopes, strict=True)), F.lit(0.0)))
     return rate
 
 
@@ -120,7 +126,6 @@ def mix(
     targets: dict[str, float],
     budget: float | None = None,
     anchor: str | None = None,
-    slack: float = 0.1,
 ) -> DataFrame:
     """``doc_id, tokens, posterior, rate, copies`` for every document.
 
@@ -128,9 +133,7 @@ def mix(
     maps domains to probabilities. ``rate`` is the expected number of times
     the mix holds the document; ``copies`` rounds it up or down by a hash of
     the id, so that the mix meets the targets on average and every run agrees.
-    ``anchor`` names a domain whose tokens stay as they are. Rates within
-    ``slack`` of a whole number count as that number, so that no document is
-    left out for a slight doubt about its domain.
+    ``anchor`` names a domain whose likely members all stay, once each.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. A null or empty
     text has no tokens. Repeated rows count each. Without labelled documents
@@ -141,14 +144,13 @@ def mix(
     rate = fit_rates(members, list(targets.values()), budget, None if anchor is None else domains.index(anchor))
     chance = F.pmod(F.xxhash64("doc_id", "size"), F.lit(1_000_003)) / 1_000_003
     rated = members.withColumn("rate", F.round(rate, 6))
-    near = F.round("rate")
     drawn = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
     return rated.select(
         "doc_id",
         "tokens",
         F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("posterior")).alias("posterior"),
         "rate",
-        F.when((near > 0) & (F.abs(F.col("rate") - near) <= slack), near).otherwise(drawn).cast("int").alias("copies"),
+        drawn.cast("int").alias("copies"),
     )
 
 
