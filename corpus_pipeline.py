@@ -3,6 +3,12 @@
 Toxic documents go, then lines that many documents repeat, then all but one of
 each group of near-duplicates. The rest is mixed to a low share of junk text
 and encoded as tokens. Each stage reads what the one before wrote.
+
+Null and empty texts pass every stage and have no tokens. Rows without a
+``doc_id`` are kept and compared with nothing. Rows that repeat a ``doc_id``
+count as one document and are all kept. Columns beyond those named here are
+carried along, whatever their names, up to the last stage. Empty tables give no
+rows.
 """
 
 from __future__ import annotations
@@ -31,18 +37,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the long lines that five or more of them repeat."""
-    kept = line_dedup.drop_repeated_lines(docs).select("doc.*", "kept")
-    changed = {"text": F.when(F.col("text").isNotNull(), F.col("kept"))}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
-    return kept.withColumns(changed).select(*docs.columns)
+    kept = line_dedup.drop_repeated_lines(docs)
+    text = F.when(F.col("doc.text").isNotNull(), F.col("kept"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return kept.select(*[changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    groups = near_dup.near_duplicates(docs)
-    copies = groups.where("not kept").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    copies = near_dup.near_duplicates(docs).where("not kept").select("doc_id")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id")
+    return rows.join(copies, "doc_id", "left_anti").select("doc.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with digests of the ids and of the text they decode to."""
-    return digests(bpe.decode(bpe.encode(docs, word_bpe_path()), word_bpe_path()), "ids")
+    return digests(bpe.encode(docs, word_bpe_path(), decoded=True), "ids")
 
 
 STAGES: list[tuple[str, Stage]] = [
