@@ -4,8 +4,8 @@ A document belongs to each domain with some probability. A naive Bayes
 classifier, whose tables are counted from labelled documents, predicts these
 posteriors from native column expressions. Rates are then fitted by projected
 gradient descent on the squared gap between expected domain tokens and their
-targets: each step sums the corpus once in Spark, and rates never fall below
-zero. Documents with equal posteriors have equal rates, so the sums run over
+targets: each step sums the corpus once in Spark, moves one weight per domain,
+and projects the rates that follow from them to zero or more. Documents with equal posteriors have equal rates, so the sums run over
 distinct posteriors.
 """
 
@@ -110,14 +110,17 @@ def fit_rates(
         budget = sum(masses) if anchor is None else masses[anchor] * sum(targets) / targets[anchor]
     wanted = [budget * t / sum(targets) for t in targets]
     # Starting from the plain ratio of target to mass leaves the steps only what soft membership shifts.
-    rate = allowed(sum((x * (w / m) for x, w, m in zip(p, wanted, masses, strict=True) if m), F.lit(0.0)))
+    weights = [w / m if m else 0.0 for w, m in zip(wanted, masses, strict=True)]
+
+    def rate() -> Column:
+        return allowed(sum((x * w for x, w in zip(p, weights, strict=True)), F.lit(0.0)))
+
     for _ in range(steps):
-        gaps = [s - w for s, w in zip(sums([rate * x for x in p]), wanted, strict=True)]
+        gaps = [s - w for s, w in zip(sums([rate() * x for x in p]), wanted, strict=True)]
         if max(map(abs, gaps)) <= 1e-6 * budget:
             break
-        slopes = [g / c if c else 0.0 for g, c in zip(gaps, curvature, strict=True)]
-        rate = allowed(rate - sum((x * (0.7 * s) for x, s in zip(p, slopes, strict=True)), F.lit(0.0)))
-    return rate
+        weights = [w - 0.7 * g / c if c else w for w, g, c in zip(weights, gaps, curvature, strict=True)]
+    return rate()
 
 
 def mix(
