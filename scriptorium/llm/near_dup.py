@@ -215,15 +215,15 @@ def connected(members: DataFrame, data: DataFrame, link: Callable) -> DataFrame:
     their cell doesn't connect to the anchor are then compared with the whole
     node, in blocks, so that no link is lost.
     """
-    nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("least"))
-    nodes = nodes.where("n > 1").select("node", "n", F.ceil(F.col("n") / NODE).alias("cells"), F.col("least.id").alias("anchor"))
-    placed = members.join(nodes, "node")
-    rest = placed.where("id != anchor").select("*", _share("cells").alias("k"), F.lit(1).alias("place"))
-    anchors = placed.where("id = anchor").select("*", _every("cells").alias("k"), F.lit(0).alias("place"))
-    dealt = rest.unionByName(anchors).select(F.xxhash64("node", "k").alias("cell"), "node", "place", "id")
-    first = written(_linked(dealt, data, link), "near-dup-links")
-
-    large = nodes.where("cells > 1").select("node", "n", "anchor")
+    least = F.min(F.struct(F.xxhash64("id").alias("h"), "id"))
+    large = members.groupBy("node").agg(F.count("*").alias("n"), least.alias("least")).where(F.col("n") > NODE)
+    large = written(large.select("node", "n", F.col("least.id").alias("anchor")), "near-dup-large-nodes")
+    placed = members.join(large, "node", "left").withColumn("cells", F.ceil(F.coalesce("n", F.lit(1)) / NODE))
+    is_anchor = F.coalesce(F.col("id") == F.col("anchor"), F.lit(False))
+    cells = F.when(is_anchor, F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).otherwise(F.array(_share("cells")))
+    dealt = placed.select("node", "id", F.explode(cells).alias("k"), F.when(is_anchor, 0).otherwise(1).alias("place"))
+    first = written(_linked(dealt.select(F.xxhash64("node", "k").alias("cell"), "node", "place", "id"), data, link), "near-dup-links")
+
     astray = first.join(large, "node").where("linked != anchor").select("node", "id", F.ceil(F.col("n") / BLOCK).alias("parts"))
     astray = written(astray, "near-dup-astray")
     if astray.isEmpty():
