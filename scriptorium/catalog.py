@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.operators import cases, entities, logs, ngrams, related, search, spelling, tagger
+from scriptorium.operators import cases, entities, logs, ngrams, phrases, related, search, spelling, tagger
+from scriptorium.operators import next_words as prediction
+from scriptorium.operators import peak_hours
 from scriptorium.plans import case_job, log_job, ngram_job, postings_job
 from scriptorium.session import fresh_work_dir, read_table, written
 
@@ -73,6 +75,11 @@ def word_collocations(spark: SparkSession, tables: str) -> DataFrame:
     return ngrams.word_collocations(_lines(spark, tables))
 
 
+def next_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The three likeliest words after each word of the corpus."""
+    return prediction.next_words(ngrams.word_pairs(_lines(spark, tables)))
+
+
 def approx_ngram_doc_count(spark: SparkSession, tables: str) -> DataFrame:
     return ngrams.approx_ngram_doc_count(_lines(spark, tables), 2)
 
@@ -177,6 +184,11 @@ def payload_outliers(spark: SparkSession, tables: str) -> DataFrame:
     return logs.payload_outliers(_log(spark, tables))
 
 
+def peak_hour_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """The sixty minutes in which each base URL sent the most bytes."""
+    return peak_hours.peak_hour_traffic(_log(spark, tables))
+
+
 def payload_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return logs.payload_quantiles(_log(spark, tables))
 
@@ -229,6 +241,11 @@ def latest_case_files(spark: SparkSession, tables: str) -> DataFrame:
     return cases.latest_case_files(_case_files(spark, tables))
 
 
+def case_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each version of a case changed in the one before."""
+    return cases.case_revisions(_case_files(spark, tables))
+
+
 def case_header(spark: SparkSession, tables: str) -> DataFrame:
     return cases.case_header(_winners(spark, tables, "name", "url"))
 
@@ -261,6 +278,12 @@ def annotation_label_counts(spark: SparkSession, tables: str) -> DataFrame:
     return entities.annotation_label_counts(_reply_tokens(spark, tables))
 
 
+def gazetteer_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Names that stored replies mark in the cases but the dictionary lacks."""
+    gazetteer = read_table(spark, tables, "gazetteer")
+    return entities.gazetteer_candidates(_winners(spark, tables, "file_id"), _annotations(spark, tables), gazetteer)
+
+
 def entity_sets(spark: SparkSession, tables: str) -> DataFrame:
     return entities.entity_sets_from_annotations(_winners(spark, tables, "file_id"), _reply_tokens(spark, tables))
 
@@ -364,6 +387,11 @@ def case_search(spark: SparkSession, tables: str) -> DataFrame:
     return search.search_cases(requests, case_postings(spark, tables))
 
 
+def case_phrase_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Cases that hold the words of a request side by side and in order, by field."""
+    return phrases.search_phrases(_requests(spark, tables), _annotated_index(spark, tables).records)
+
+
 def search_hit_counts(spark: SparkSession, tables: str) -> DataFrame:
     requests = _requests(spark, tables)
     return search.search_hit_counts(requests, search.search_cases(requests, case_postings(spark, tables)))

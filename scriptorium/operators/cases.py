@@ -10,11 +10,12 @@ of different versions never mix.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.text import strip_control, strip_control_all
 from scriptorium.functions.xmltext import case_id, parse_case_xml
+from scriptorium.session import written
 
 RECORD_FIELDS = ["id", "name", "url", "catchphrase", "sentence", "person", "location", "organization"]
 ENTITY_FIELDS = ["person", "location", "organization"]
@@ -193,3 +194,34 @@ def sentence_lines(winners: DataFrame) -> DataFrame:
         F.col("id").alias("doc"), F.explode(strip_control_all(F.col("sentences_raw"))).alias("line")
     )
 
+
+
+def case_revisions(files: DataFrame) -> DataFrame:
+    """``id, version, file_id, part, text, change``: what each version of a case adds to or drops from the one before.
+
+    The well-formed files of a case are its versions, in the order in which
+    they win. ``change`` is how many more times a text occurs in its part
+    (``name``, ``url``, ``catchphrase`` or ``sentence``). White space and the
+    order of texts are no change. Every text counts for its own version and
+    against the next, so one aggregation compares all versions, and cases
+    with a single version drop out before it.
+    """
+    parsed = files.select(case_id(F.col("file_name")).alias("id"), "file_id", "file_name", "modified_at", parse_case_xml("xml").alias("x"))
+    stored = written(parsed, "case-versions")
+    order = Window.partitionBy("id").orderBy(*_winner_order_columns())
+    usable = stored.where("x is not null").select("id", *_winner_order_columns())
+    numbered = usable.select("id", "file_id", F.row_number().over(order).alias("version"), F.lead("file_id").over(order).alias("next_id"))
+    versions = numbered.where("version > 1 or next_id is not null")
+
+    parts = {"name": F.array("x.name"), "url": F.array("x.url"), "catchphrase": F.col("x.catchphrases"), "sentence": F.col("x.sentences")}
+    texts = F.array(*[F.struct(F.lit(part).alias("part"), items.alias("texts")) for part, items in parts.items()])
+    compared = stored.select("file_id", "x").join(versions, "file_id")
+    by_part = compared.select("id", "version", "file_id", "next_id", F.inline(texts))
+    plain = by_part.select("id", "version", "file_id", "next_id", "part", F.explode("texts").alias("text")).withColumn(
+        "text", F.trim(F.regexp_replace("text", r"[ \t\r\n]+", " "))
+    )
+    own = F.struct(F.col("version").alias("version"), F.col("file_id").alias("file_id"), F.lit(1).alias("n"))
+    following = F.struct((F.col("version") + 1).alias("version"), F.col("next_id").alias("file_id"), F.lit(-1).alias("n"))
+    counted = plain.select("id", "part", "text", F.inline(F.array(own, following))).where("version > 1 and file_id is not null")
+    changes = counted.groupBy("id", "version", "file_id", "part", "text").agg(F.sum("n").alias("change"))
+    return changes.where("change != 0").select("id", "version", "file_id", "part", "text", "change")

@@ -157,6 +157,46 @@ def gazetteer_phrases(gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def reply_names(annotations: DataFrame) -> DataFrame:
+    """``file_id, phrase, ner``: every full name in stored replies, as often as it stands there.
+
+    A name is a longest run of neighbouring tokens with one entity label, its
+    words joined by one space. Fine-grained place labels count as LOCATION.
+    """
+    sentences = parse_replies(annotations).select("file_id", F.explode(F.when(F.col("valid_reply"), F.col("parsed.sentences"))).alias("s"))
+
+    def label(token: Column) -> Column:
+        ner = fold_labels(token["ner"], location_label_map())
+        return F.when(token["word"].isNotNull() & ner.isin(list(ENTITY_LABELS.values())), ner)
+
+    tokens = sentences.select("file_id", F.col("s.tokens.word").alias("words"), F.transform("s.tokens", label).alias("labels"))
+    places = F.when(F.size("labels") > 0, F.sequence(F.lit(0), F.size("labels") - 1))
+    # Places where the label changes; a run lasts until the next one.
+    starts = F.filter(places, lambda i: (i == 0) | ~F.get("labels", i).eqNullSafe(F.get("labels", i - 1)))
+    marked = tokens.withColumn("starts", starts)
+    runs = F.transform(
+        "starts",
+        lambda start, k: F.struct(
+            F.array_join(F.slice("words", start + 1, F.coalesce(F.get("starts", k + 1), F.size("labels")) - start), " ").alias("phrase"),
+            F.get("labels", start).alias("ner"),
+        ),
+    )
+    return marked.select("file_id", F.inline(runs)).where("ner is not null")
+
+
+def gazetteer_candidates(winners: DataFrame, annotations: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``phrase, ner, cases``: names that replies mark in the winning files but no dictionary phrase equals.
+
+    Names and phrases are equal if their letter-digit tokens are, whatever the
+    label. Names without a letter or digit are left out. Repeated replies
+    change nothing: each file counts once for a name.
+    """
+    named = reply_names(annotations).distinct().join(winners.select("file_id"), "file_id", "left_semi")
+    counts = named.groupBy("phrase", "ner").agg(F.count("*").alias("cases"))
+    keyed = counts.withColumn("key", F.array_join(letter_digit_tokens(F.col("phrase")), " ")).where("key != ''")
+    return keyed.join(gazetteer_phrases(gazetteer).select("key"), "key", "left_anti").select("phrase", "ner", "cases")
+
+
 def tag_with_gazetteer(
     sentences: DataFrame, gazetteer: DataFrame, *, text_col: str = "raw"
 ) -> DataFrame:
