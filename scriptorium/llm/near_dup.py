@@ -279,17 +279,22 @@ def _followed(members: DataFrame, sketches: DataFrame, span: int) -> DataFrame:
     way = F.aggregate(
         F.sequence(F.lit(1), F.lit(span)), F.array("node"), lambda found, _: F.concat(found, F.array(_next_node(F.element_at(found, -1))))
     )
-    steps = members.join(sketches, "id").select("id", F.col("node").alias("start"), F.col("n").alias("first"), F.posexplode(F.slice(way, 2, span)).alias("at", "node"))
-    counted = steps.join(steps.groupBy("node").agg(F.count("*").alias("n")), "node")
-    ways = counted.groupBy("id", "start", "first").agg(F.sort_array(F.collect_list(F.struct("at", "node", "n"))).alias("steps"))
-
-    def ends(step: Column) -> Column:
-        before = F.when(step["at"] == 0, F.col("first")).otherwise(F.get("steps", step["at"] - 1)["n"])
-        return (step["n"] <= NODE) | (step["n"] >= CLOSE * before)
-
-    ended = F.get(F.filter("steps", ends), F.lit(0))
-    found = ways.select("id", ended.isNotNull().alias("ended"), F.coalesce(ended, F.element_at("steps", -1)).alias("last"))
-    return found.where("last.n > 1").select("id", "last.node", "last.n", "ended")
+    nodes = F.transform(F.slice(way, 2, span), lambda node, at: F.struct(at.alias("at"), node.alias("node"), F.get(way, at).alias("before")))
+    steps = members.join(sketches, "id").select("id", F.col("node").alias("start"), F.col("n").alias("first"), F.inline(nodes))
+    steps = written(steps, "near-dup-steps")
+
+    # Where a way ends depends on the nodes alone, of which there are far fewer than steps.
+    sizes = steps.groupBy("node").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("at", "before", "first")])
+    sizes = written(sizes.where("n > 1"), "near-dup-sizes")
+    large = sizes.where(F.col("n") > NODE).select(F.col("node").alias("before"), F.col("n").alias("n_before"))
+    before = F.when(F.col("at") == 0, F.col("first")).otherwise(F.col("n_before"))
+    entered = sizes.join(large, "before", "left").withColumn("n_before", before).where("n_before is not null")
+    ended = (F.col("n") <= NODE) | (F.col("n") >= CLOSE * F.col("n_before"))
+    ends = entered.select("node", "n", ended.alias("ended")).where(F.col("ended") | (F.col("at") == span - 1))
+
+    met = steps.select("id", "start", "at", "node").join(ends, "node")
+    found = met.groupBy("id", "start").agg(F.min(F.struct("at", "node", "n", "ended")).alias("end"))
+    return found.select("id", "end.node", "end.n", "end.ended")
 
 
 def candidate_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
