@@ -84,8 +84,10 @@ def next_words(pairs: DataFrame, top: int = 3) -> DataFrame:
             chance(F.lit(0.0), w["before"]).alias("chance"),
         ),
     )
-    guessed = firsts.withColumn("leaders", leaders).select("word", F.explode(F.slice(F.sort_array(guesses), 1, top)).alias("g"))
-    unseen = guessed.select("word", "g.next_word", "g.chance")
+    # Words with equal totals get the same guesses, so these are ranked once for all of them.
+    alike = firsts.select("total", "after").distinct().withColumn("leaders", leaders)
+    guessed = alike.select("total", "after", F.slice(F.sort_array(guesses), 1, top).alias("guesses"))
+    unseen = firsts.join(guessed, ["total", "after"]).select("word", F.inline("guesses")).select("word", "next_word", "chance")
 
     # A seen word may be guessed too. Its chance as a seen word is the higher and the right one.
     both = seen.select("word", "next_word", "chance").unionByName(unseen)
