@@ -159,3 +159,11 @@ def test_written_lines_are_read_in_order(spark, scratch):
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
             spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         assert [tuple(r) for r in rows] == [(i, f"{w}\t1  d") for i, w in enumerate(words, 1)]
+
+
+def test_ngrams_are_joined_row_by_row(spark):
+    lines = spark.createDataFrame([("d", "a b  c"), ("d", "a b"), ("e", "a"), ("e", ""), ("e", "  "), ("e", None)], "doc string, line string")
+    counts = ngrams.doc_ngram_counts(lines, 2)
+    assert {tuple(r) for r in counts.collect()} == {("d", "a b", 2), ("d", "b ", 1), ("d", " c", 1)}
+    assert {r.ngram for r in ngrams.ngram_counts(lines, 3).collect()} == {"a b ", "b  c"}
+    assert "transform(" not in counts._jdf.queryExecution().optimizedPlan().toString()
