@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A valid size: optional sign, ASCII digits, then an upper-case binary unit.
 SIZE_PATTERN = r"\A([+-]?[0-9]+)(B|KB|MB)\z"
 
+# A last field that is valid for sure: its bytes fit 64 bits in every unit.
+PLAIN_SIZE_END = r"(?:\A|,)[+-]?[0-9]{1,12}(?:B|KB|MB),*\z"
+
 # Bytes per unit.
 UNIT_BYTES = {"B": 1, "KB": 1024, "MB": 1048576}
 
@@ -55,3 +58,8 @@ def size_to_bytes(size_text: Column) -> Column:
     )
     value = F.try_multiply(number.try_cast("bigint"), multiplier)
     return F.when(size_text.rlike(SIZE_PATTERN), value)
+
+
+def ends_in_plain_size(line: Column) -> Column:
+    """True for lines whose size is valid for sure; false, never NULL, where only parsing tells."""
+    return F.coalesce(line.rlike(PLAIN_SIZE_END), F.lit(False))

@@ -9,10 +9,10 @@ third of all lines still costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scriptorium.functions.logline import first_field, last_field, log_fields, size_to_bytes
+from scriptorium.functions.logline import ends_in_plain_size, first_field, last_field, log_fields, size_to_bytes
 from scriptorium.functions.stats import EXACT, finish_stats, floor_mean, partial_stat_aggs, upper_limit
 
 STATS_COLUMNS = ["min_bytes", "max_bytes", "mean_bytes", "variance"]
@@ -47,9 +47,13 @@ def log_records(log: DataFrame) -> DataFrame:
 
 
 def invalid_log_lines(log: DataFrame) -> DataFrame:
-    """Quarantine: ``log_id, log_file, line_no, line, reason`` for unusable rows."""
+    """Quarantine: ``log_id, log_file, line_no, line, reason`` for unusable rows.
+
+    Most lines end in a plain size. One look tells them apart, so that only the
+    others are parsed.
+    """
     return (
-        parse_log(log)
+        parse_log(log.where(~ends_in_plain_size(F.col("line"))))
         .where(F.col("reason").isNotNull())
         .select("log_id", "log_file", "line_no", "line", "reason")
     )
@@ -60,6 +64,11 @@ def valid_sizes(log: DataFrame, *keep: str) -> DataFrame:
     return parse_log(log).where(F.col("bytes").isNotNull()).select("base_url", "bytes", *keep)
 
 
+def partial_stats(sizes: DataFrame, *keys: Column | str) -> DataFrame:
+    """Mergeable sums of ``bytes`` per ``keys`` that have a valid size; see ``partial_stat_aggs``."""
+    return sizes.groupBy(*keys).agg(*partial_stat_aggs(F.col("bytes"))).where(F.col("n") > 0)
+
+
 def size_stats(sizes: DataFrame, keys: list[str]) -> DataFrame:
     """Exact ``n, min, max, mean, variance`` of ``bytes`` per ``keys``.
 
@@ -68,8 +77,7 @@ def size_stats(sizes: DataFrame, keys: list[str]) -> DataFrame:
     runs once, after any repartitioning of the raw lines, instead of also in
     a filter pushed down to the scan.
     """
-    merged = sizes.groupBy(*keys).agg(*partial_stat_aggs(F.col("bytes"))).where(F.col("n") > 0)
-    return merged.select(
+    return partial_stats(sizes, *keys).select(
         *keys,
         F.col("n").alias("requests"),
         "min_bytes",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scriptorium.functions.stats import finish_stats, merge_stat_aggs, partial_stat_aggs
+from scriptorium.functions.stats import finish_stats, merge_stat_aggs
 from scriptorium.operators import logs
 from scriptorium.streaming.batches import (
     BATCH_COL,
@@ -35,18 +35,15 @@ def run_payload_stats(
     """Fold the log lines available now into the running sums at ``state`` and stop."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        # Both passes read the few columns they need, which costs less than keeping whole rows.
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            write_batch(logs.invalid_log_lines(batch), quarantine, batch_id)
-            partial = logs.valid_sizes(batch).groupBy("base_url").agg(*partial_stat_aggs(F.col("bytes")))
-            earlier = [b for b in batch_ids(spark, state) if b < batch_id]
-            if earlier:
-                previous = spark.read.parquet(state).where(F.col(BATCH_COL) == earlier[-1]).drop(BATCH_COL)
-                partial = partial.unionByName(previous).groupBy("base_url").agg(*merge_stat_aggs())
-            write_batch(partial, state, batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(logs.invalid_log_lines(batch), quarantine, batch_id)
+        partial = logs.partial_stats(logs.parsed_sizes(batch), "base_url")
+        earlier = [b for b in batch_ids(spark, state) if b < batch_id]
+        if earlier:
+            previous = spark.read.parquet(state).where(F.col(BATCH_COL) == earlier[-1]).drop(BATCH_COL)
+            partial = partial.unionByName(previous).groupBy("base_url").agg(*merge_stat_aggs())
+        write_batch(partial, state, batch_id)
 
     return run_until_caught_up(log, checkpoint, fold)
 
@@ -72,8 +69,8 @@ def run_hourly_payload_stats(log: DataFrame, output: str, checkpoint: str) -> St
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         hour = F.date_trunc("hour", F.col("logged_at")).cast("timestamp_ntz").alias("window_start")
-        sizes = logs.valid_sizes(batch, "logged_at").where(F.col("logged_at").isNotNull())
-        write_batch(sizes.groupBy("base_url", hour).agg(*partial_stat_aggs(F.col("bytes"))), output, batch_id)
+        sizes = logs.parsed_sizes(batch.where(F.col("logged_at").isNotNull()), "logged_at")
+        write_batch(logs.partial_stats(sizes, "base_url", hour), output, batch_id)
 
     return run_until_caught_up(log, checkpoint, publish)
 
