@@ -7,6 +7,7 @@ import json
 import random
 from collections import Counter, defaultdict
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +64,19 @@ def test_long_and_repeating_phrases(spark):
     assert phrases.search_phrases(asked, stored.limit(0)).count() == 0
 
 
+def test_answers_to_equal_requests_take_little_room(spark, scratch):
+    # Made-up requests: 400 people look for one word that 2,000 cases hold.
+    asked = spark.range(400).selectExpr("id AS request_id", "if(id = 7, 'name', null) AS wanted", "'court' AS phrase")
+    hits = spark.range(2000).selectExpr("'court' AS phrase", "sha1(string(id)) AS id", "'sentence' AS field", "id % 7 + 1 AS occurrences")
+    phrases.answer_requests(asked, hits).write.parquet(f"{scratch}/answers")
+    answers = spark.read.parquet(f"{scratch}/answers")
+    assert answers.distinct().count() == answers.count() == 399 * 2000
+    assert answers.where("request_id = 7").count() == 0
+    size = sum(file.stat().st_size for file in Path(scratch, "answers").glob("*.parquet"))
+    assert size < answers.count() / 2
+
+
+
 def predicted(pairs, top=3):
     total, after, before = Counter(), Counter(), Counter()
     for (v, w), n in pairs.items():
