@@ -213,7 +213,8 @@ def tag_with_gazetteer(
     tokens = sentences.select("id", "pos", letter_digit_tokens(F.col(text_col)).alias("t"))
     begun = tokens.select("id", "pos", F.posexplode("t").alias("start", "word")).join(phrases, "word").drop("word")
     single = begun.where("k = 1")
-    longer = begun.where("k > 1").join(tokens, ["id", "pos"])
+    # Spark takes sentences for small, as it can't tell the length of arrays, and would send all of them to every task.
+    longer = begun.where("k > 1").join(tokens.hint("merge"), ["id", "pos"])
     longer = longer.where(F.array_join(F.slice("t", F.col("start") + 1, F.col("k")), " ") == F.col("key")).drop("t")
     matches = single.unionByName(longer)
     covered = matches.select(
