@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -167,3 +168,17 @@ def test_ngrams_are_joined_row_by_row(spark):
     assert {tuple(r) for r in counts.collect()} == {("d", "a b", 2), ("d", "b ", 1), ("d", " c", 1)}
     assert {r.ngram for r in ngrams.ngram_counts(lines, 3).collect()} == {"a b ", "b  c"}
     assert "transform(" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_phrases_grow_without_moving_places_to_their_neighbours(spark, monkeypatch):
+    plans, written = [], ngrams.written
+
+    def stored(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return written(rows, label)
+
+    monkeypatch.setattr(ngrams, "written", stored)
+    lines = ngrams.corpus_lines(corpus(spark, [("d", "a b c d\nx a b c d")]))
+    found = {(r.ngram, r["count"]) for r in ngrams.frequent_phrases(lines.unionByName(lines), 4).collect()}
+    assert found == {(gram, 4) for gram in ("a", "b", "c", "d", "a b", "b c", "c d", "a b c", "b c d", "a b c d")}
+    assert plans and not [plan for plan in plans if re.search(r"hashpartitioning\([^)]*start#", plan)]
