@@ -182,3 +182,10 @@ def test_phrases_grow_without_moving_places_to_their_neighbours(spark, monkeypat
     found = {(r.ngram, r["count"]) for r in ngrams.frequent_phrases(lines.unionByName(lines), 4).collect()}
     assert found == {(gram, 4) for gram in ("a", "b", "c", "d", "a b", "b c", "c d", "a b c", "b c d", "a b c d")}
     assert plans and not [plan for plan in plans if re.search(r"hashpartitioning\([^)]*start#", plan)]
+
+
+def test_the_state_needs_one_shuffle(spark):
+    lines = spark.createDataFrame([("d", "a b a b"), ("e", "a b")], "doc string, line string")
+    state = ngram_job.ngram_state(lines)
+    assert {(r.ngram, r["count"], *r.docs) for r in state.collect()} == {("a b", 3, "d", "e"), ("b a", 1, "d")}
+    assert ngram_job.ngram_state(lines)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
