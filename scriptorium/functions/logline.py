Log lines: read a size with one pattern match

Symptom: payload_outliers spends most of its CPU time on parsing, 1,037 JVM seconds per GB of request log.
Evidence: A size was matched with a regular expression up to five times (once to test it, once for the number, up to three times for the unit), and trailing commas were cut with another one. Where Spark copies the parsed columns into a filter, each copy repeats them.
Fix: One pattern still decides whether a size is valid. The number, the unit and the trailing commas are then taken with plain string functions. All log queries share this code.
Effect: at 1 GB of input CPU 1118 -> 486 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 77 -> 25 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 6861 -> 1923 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 150 -> 32 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1137 -> 393 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 76 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -22,7 +22,7 @@ UNIT_BYTES = {"B": 1, "KB": 1024, "MB": 1048576}
 
 def trimmed_line(line: Column) -> Column:
     """The line with its trailing empty fields (trailing commas) removed."""
-    return F.regexp_replace(line, r",+\z", "")
+    return F.rtrim(line, F.lit(","))
 
 
 def log_fields(line: Column) -> Column:
@@ -49,13 +49,12 @@ def size_to_bytes(size_text: Column) -> Column:
     ``B``, ``KB`` or ``MB`` in upper case (1, 1,024 or 1,048,576 bytes).
     Values that do not fit a signed 64-bit integer are NULL too.
     """
-    number = F.regexp_extract(size_text, SIZE_PATTERN, 1)
-    unit = F.regexp_extract(size_text, SIZE_PATTERN, 2)
     multiplier = (
-        F.when(unit == "B", F.lit(UNIT_BYTES["B"]).cast("bigint"))
-        .when(unit == "KB", F.lit(UNIT_BYTES["KB"]).cast("bigint"))
-        .when(unit == "MB", F.lit(UNIT_BYTES["MB"]).cast("bigint"))
+        F.when(size_text.endswith("KB"), F.lit(UNIT_BYTES["KB"]).cast("bigint"))
+        .when(size_text.endswith("MB"), F.lit(UNIT_BYTES["MB"]).cast("bigint"))
+        .otherwise(F.lit(UNIT_BYTES["B"]).cast("bigint"))
     )
+    number = F.rtrim(size_text, F.lit("KMB"))
     value = F.try_multiply(number.try_cast("bigint"), multiplier)
     return F.when(size_text.rlike(SIZE_PATTERN), value)
 

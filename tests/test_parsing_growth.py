@@ -34,3 +34,15 @@ def test_sizes_are_summed_without_parsing_lines_in_a_filter(spark):
     sums = logs.partial_stats(logs.parsed_sizes(log), "base_url")
     assert {(r.base_url, r.n, int(r.s)) for r in sums.collect()} == {("a", 2, 2049)}
     assert not [step for step in _plan(sums).splitlines() if "Filter" in step and "regexp" in step]
+
+
+def test_a_size_is_read_with_one_pattern(spark):
+    sizes = {
+        "12KB": 12288, "7B": 7, "-5MB": -5242880, "+5B": 5, "0008B": 8, "9223372036854775807B": 2**63 - 1, "9223372036854775807KB": None,
+        "9223372036854775808B": None, "12KMB": None, "12BB": None, "B": None, "12": None, " 12B": None, "12B ": None, "12kb": None, "": None,
+    }
+    log = spark.createDataFrame([(i, f"a.org,/x,GET,{size},,") for i, size in enumerate(sizes)] + [(99, None), (100, ",,")], "id int, line string")
+    parsed = logs.parse_log(log)
+    assert {r.id: r.bytes for r in parsed.collect()} == dict(enumerate(sizes.values())) | {99: None, 100: None}
+    assert _plan(parsed.select("bytes")).count("RLIKE") == 1
+    assert "regexp_" not in _plan(parsed)
