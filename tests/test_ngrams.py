@@ -189,3 +189,19 @@ def test_the_state_needs_one_shuffle(spark):
     state = ngram_job.ngram_state(lines)
     assert {(r.ngram, r["count"], *r.docs) for r in state.collect()} == {("a b", 3, "d", "e"), ("b a", 1, "d")}
     assert ngram_job.ngram_state(lines)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_states_merge_without_gathering_their_lists(spark):
+    def state(*rows):
+        return spark.createDataFrame(rows, "ngram string, count bigint, docs array<string>")
+
+    old = state(("a b", 2, ["d", "f10"]), ("b c", 1, ["d"]), (" ", 4, ["e"]))
+    new = state(("a b", 3, ["c", "d", "f2"]), ("x y", 1, ["f"]), ("", 1, ["e"]))
+    merged = ngram_job.merge_ngram_states(old, new)
+    assert sorted((r.ngram, r["count"], *r.docs) for r in merged.collect()) == [
+        ("", 1, "e"), (" ", 4, "e"), ("a b", 5, "c", "d", "f10", "f2"), ("b c", 1, "d"), ("x y", 1, "f"),
+    ]
+    assert merged.schema["count"].dataType.simpleString() == "bigint"
+    assert "Aggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+    for one, other in ((old, new.limit(0)), (old.limit(0), old)):
+        assert sorted(map(tuple, ngram_job.merge_ngram_states(one, other).collect())) == sorted(map(tuple, old.collect()))
